@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callscope.plans import orders
+from callscope.plans import calls, orders
 from callscope.sources.tables import SupportTables
 
 AS_OF = date(2024, 3, 25)
@@ -78,3 +78,79 @@ def calls_per_cancelled_order(spark: SparkSession, path: str) -> DataFrame:
 def cancelled_order_call_rate_by_region(spark: SparkSession, path: str) -> DataFrame:
     """Share of cancelled orders with a call, per week, region and attribution."""
     return orders.cancelled_order_call_rate_by_region(_tables(spark, path))
+
+
+# Inbound calls
+def daily_call_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Conversations per local day over the five days before the reporting date."""
+    return calls.daily_call_counts(_tables(spark, path), AS_OF, 5)
+
+
+def handle_time_by_segment(spark: SparkSession, path: str) -> DataFrame:
+    """Conversations and average handle time per segment for February."""
+    return calls.handle_time_by_segment(_tables(spark, path), MONTH_START, MONTH_END)
+
+
+def daily_handle_time_trend(spark: SparkSession, path: str) -> DataFrame:
+    """Average handle time per local day and order/no-order segment."""
+    return calls.daily_handle_time_trend(_tables(spark, path))
+
+
+def unmatched_conversations(spark: SparkSession, path: str) -> DataFrame:
+    """February conversations with no call leg."""
+    return calls.unmatched_conversations(_tables(spark, path), MONTH_START, MONTH_END)
+
+
+def conversation_legs_union(spark: SparkSession, path: str) -> DataFrame:
+    """Both call-leg tables as one typed, tagged leg table."""
+    return calls.conversation_legs_union(_tables(spark, path))
+
+
+def caller_info_fields(spark: SparkSession, path: str) -> DataFrame:
+    """Attribute-map fields and local time parts of every IVR response."""
+    return calls.caller_info_fields(_tables(spark, path))
+
+
+def call_region_vehicle_resolution(spark: SparkSession, path: str) -> DataFrame:
+    """Region and vehicle of every driver call."""
+    return calls.call_region_vehicle_resolution(_tables(spark, path))
+
+
+def queue_stage_coarse(spark: SparkSession, path: str) -> DataFrame:
+    """Coarse trip stage of every IVR response."""
+    return calls.queue_stage_coarse(_tables(spark, path))
+
+
+def queue_stage_fine(spark: SparkSession, path: str) -> DataFrame:
+    """Fine trip stage of every IVR response."""
+    return calls.queue_stage_fine(_tables(spark, path))
+
+
+def latest_leg_per_conversation(spark: SparkSession, path: str) -> DataFrame:
+    """Newest call legs of every conversation, ties kept."""
+    return calls.latest_leg_per_conversation(_tables(spark, path))
+
+
+def call_sequence_per_order(spark: SparkSession, path: str) -> DataFrame:
+    """Sequence of each IVR response on its order."""
+    return calls.call_sequence_per_order(_tables(spark, path))
+
+
+def late_response_report(spark: SparkSession, path: str) -> DataFrame:
+    """Responses written over an hour late, per local day."""
+    return calls.late_response_report(_tables(spark, path))
+
+
+def top_calling_drivers(spark: SparkSession, path: str) -> DataFrame:
+    """Top ten drivers by conversations in each local week."""
+    return calls.top_calling_drivers(_tables(spark, path))
+
+
+def hourly_call_profile(spark: SparkSession, path: str) -> DataFrame:
+    """Conversations by local weekday and hour."""
+    return calls.hourly_call_profile(_tables(spark, path))
+
+
+def abandon_rate_by_queue_daily(spark: SparkSession, path: str) -> DataFrame:
+    """Share of conversations with an abandoned leg, per local day and queue."""
+    return calls.abandon_rate_by_queue_daily(_tables(spark, path))
