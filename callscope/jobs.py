@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callscope.plans import calls, orders
+from callscope.plans import calls, ivr, orders, test_drivers
 from callscope.sources.tables import SupportTables
 
 AS_OF = date(2024, 3, 25)
@@ -154,3 +154,50 @@ def hourly_call_profile(spark: SparkSession, path: str) -> DataFrame:
 def abandon_rate_by_queue_daily(spark: SparkSession, path: str) -> DataFrame:
     """Share of conversations with an abandoned leg, per local day and queue."""
     return calls.abandon_rate_by_queue_daily(_tables(spark, path))
+
+
+# Phone menu
+def keypress_steps(spark: SparkSession, path: str) -> DataFrame:
+    """Keys pressed on every abandoned leg, as steps."""
+    return ivr.keypress_steps(_tables(spark, path))
+
+
+def ivr_drop_detail(spark: SparkSession, path: str) -> DataFrame:
+    """Abandoned driver calls on the drop IVR with completion flags."""
+    return ivr.ivr_drop_detail(_tables(spark, path))
+
+
+def ivr_drop_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Outcome summary of the drop IVR."""
+    return ivr.ivr_drop_summary(_tables(spark, path))
+
+
+def ivr_transit_sample(spark: SparkSession, path: str) -> DataFrame:
+    """A repeatable preview of a hundred abandoned driver calls on the transit IVR."""
+    return ivr.ivr_transit_sample(_tables(spark, path), 100)
+
+
+# Test driver accounts
+def test_driver_cohort(spark: SparkSession, path: str) -> DataFrame:
+    """Drivers flagged as test accounts or listed as such."""
+    return test_drivers.test_driver_cohort(_tables(spark, path))
+
+
+def test_driver_calls_by_stage(spark: SparkSession, path: str) -> DataFrame:
+    """Test driver calls per resolved region, vehicle and fine stage."""
+    return test_drivers.test_driver_calls_by_stage(_tables(spark, path))
+
+
+def test_driver_stage_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Test driver calls per fine stage, with no region or vehicle filter."""
+    return test_drivers.test_driver_stage_totals(_tables(spark, path))
+
+
+def test_driver_ivr_split(spark: SparkSession, path: str) -> DataFrame:
+    """Flagged test driver calls per served region, vehicle and coarse stage."""
+    return test_drivers.test_driver_ivr_split(_tables(spark, path))
+
+
+def test_list_flag_mismatch(spark: SparkSession, path: str) -> DataFrame:
+    """Disagreements between the test list and the driver test flag."""
+    return test_drivers.test_list_flag_mismatch(_tables(spark, path))
