@@ -11,13 +11,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callscope.plans import calls, ivr, orders, test_drivers
+from callscope.plans import calls, ivr, orders, test_drivers, tickets
 from callscope.sources.tables import SupportTables
 
 AS_OF = date(2024, 3, 25)
 QUARTER_START = date(2024, 1, 1)
 MONTH_START, MONTH_END = date(2024, 2, 1), date(2024, 3, 1)
 CUTOFF_MONTH = date(2024, 2, 29)
+HOT_WINDOW = (date(2024, 3, 6), date(2024, 3, 10))
+SLA_MONTH = (date(2024, 2, 1), date(2024, 2, 29))
+QUARTER_END = date(2024, 3, 31)
 
 
 def _tables(spark: SparkSession, path: str) -> SupportTables:
@@ -201,3 +204,79 @@ def test_driver_ivr_split(spark: SparkSession, path: str) -> DataFrame:
 def test_list_flag_mismatch(spark: SparkSession, path: str) -> DataFrame:
     """Disagreements between the test list and the driver test flag."""
     return test_drivers.test_list_flag_mismatch(_tables(spark, path))
+
+
+# Tickets
+def ticket_issue_rows(spark: SparkSession, path: str) -> DataFrame:
+    """One row per ticket detail and issue token."""
+    return tickets.ticket_issue_rows(_tables(spark, path))
+
+
+def tickets_by_reason(spark: SparkSession, path: str) -> DataFrame:
+    """Tickets per issue token."""
+    return tickets.tickets_by_reason(_tables(spark, path))
+
+
+def tickets_by_raiser_reason(spark: SparkSession, path: str) -> DataFrame:
+    """Tickets per raiser and issue token."""
+    return tickets.tickets_by_raiser_reason(_tables(spark, path))
+
+
+def tickets_by_region(spark: SparkSession, path: str) -> DataFrame:
+    """Tickets per region name."""
+    return tickets.tickets_by_region(_tables(spark, path))
+
+
+def escalation_share(spark: SparkSession, path: str) -> DataFrame:
+    """Escalations per issue list in the last week and their share."""
+    return tickets.escalation_share(_tables(spark, path), AS_OF, 7)
+
+
+def escalation_percentages(spark: SparkSession, path: str) -> DataFrame:
+    """Escalation percentages per issue list in the last week."""
+    return tickets.escalation_percentages(_tables(spark, path), AS_OF, 7)
+
+
+def recent_hot_issue_comments(spark: SparkSession, path: str) -> DataFrame:
+    """Comments on escalations of issue lists escalated over 500 times in five days."""
+    return tickets.recent_hot_issue_comments(_tables(spark, path), AS_OF, 5, 500)
+
+
+def hot_issue_comments(spark: SparkSession, path: str) -> DataFrame:
+    """Comments on escalations of issue lists with over 1,000 escalated tickets."""
+    return tickets.hot_issue_comments(_tables(spark, path), *HOT_WINDOW, 1000)
+
+
+def escalation_rate(spark: SparkSession, path: str) -> DataFrame:
+    """Share of ticket details escalated in the last five days."""
+    return tickets.escalation_rate(_tables(spark, path), AS_OF, 5)
+
+
+def ticket_resolution_flags(spark: SparkSession, path: str) -> DataFrame:
+    """Resolution time and flags of every ticket."""
+    return tickets.ticket_resolution_flags(_tables(spark, path))
+
+
+def ticket_resolution_sla(spark: SparkSession, path: str) -> DataFrame:
+    """Resolution flags of February tickets per order and segment."""
+    return tickets.ticket_resolution_sla(_tables(spark, path), *SLA_MONTH)
+
+
+def ticket_backlog_daily(spark: SparkSession, path: str) -> DataFrame:
+    """Open tickets at the end of each day of the quarter."""
+    return tickets.ticket_backlog_daily(_tables(spark, path), QUARTER_START, QUARTER_END)
+
+
+def fcr_rate_by_issue_month(spark: SparkSession, path: str) -> DataFrame:
+    """First-contact resolution rates per month and issue token."""
+    return tickets.fcr_rate_by_issue_month(_tables(spark, path))
+
+
+def weekly_escalation_trend(spark: SparkSession, path: str) -> DataFrame:
+    """Escalation rate per local week and issue list."""
+    return tickets.weekly_escalation_trend(_tables(spark, path))
+
+
+def frequent_issue_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """Issue tokens with at least 5% of a month's mentions."""
+    return tickets.frequent_issue_tokens(_tables(spark, path), 0.05)
