@@ -11,7 +11,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callscope.plans import calls, ivr, orders, test_drivers, tickets
+from callscope.plans import calls, ivr, orders, outbound, test_drivers, tickets
+from callscope.session import fresh_scratch_path
 from callscope.sources.tables import SupportTables
 
 AS_OF = date(2024, 3, 25)
@@ -21,6 +22,7 @@ CUTOFF_MONTH = date(2024, 2, 29)
 HOT_WINDOW = (date(2024, 3, 6), date(2024, 3, 10))
 SLA_MONTH = (date(2024, 2, 1), date(2024, 2, 29))
 QUARTER_END = date(2024, 3, 31)
+CALLBACK_START = date(2024, 3, 1)
 
 
 def _tables(spark: SparkSession, path: str) -> SupportTables:
@@ -280,3 +282,56 @@ def weekly_escalation_trend(spark: SparkSession, path: str) -> DataFrame:
 def frequent_issue_tokens(spark: SparkSession, path: str) -> DataFrame:
     """Issue tokens with at least 5% of a month's mentions."""
     return tickets.frequent_issue_tokens(_tables(spark, path), 0.05)
+
+
+# Outbound call-backs
+def outbound_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Call-back requests of March up to the reporting date."""
+    return outbound.outbound_requests(_tables(spark, path), CALLBACK_START, AS_OF)
+
+
+def outbound_call_legs(spark: SparkSession, path: str) -> DataFrame:
+    """Call-back dial legs linked to those requests."""
+    return outbound.outbound_call_legs(_tables(spark, path), CALLBACK_START, AS_OF)
+
+
+def outbound_call_context(spark: SparkSession, path: str) -> DataFrame:
+    """Context of the conversations the requests came from."""
+    return outbound.outbound_call_context(_tables(spark, path), CALLBACK_START, AS_OF)
+
+
+def outbound_attempt_facts(spark: SparkSession, path: str) -> DataFrame:
+    """One fact row per request, link, leg and context row."""
+    return outbound.outbound_attempt_facts(_tables(spark, path), CALLBACK_START, AS_OF)
+
+
+def outbound_funnel(spark: SparkSession, path: str) -> DataFrame:
+    """Call-back funnel per day and segment."""
+    return outbound.outbound_funnel(_tables(spark, path), CALLBACK_START, AS_OF)
+
+
+def outbound_turnaround(spark: SparkSession, path: str) -> DataFrame:
+    """Turnaround of the first three dials, attempts and connections per request."""
+    return outbound.outbound_turnaround(_tables(spark, path), CALLBACK_START, AS_OF)
+
+
+def outbound_connect_percentiles(spark: SparkSession, path: str) -> DataFrame:
+    """Percentiles of the dial number at which call-backs connect."""
+    return outbound.outbound_connect_percentiles(_tables(spark, path), CALLBACK_START, AS_OF)
+
+
+def outbound_tat_by_city_daily(spark: SparkSession, path: str) -> DataFrame:
+    """Daily median and 90th percentile first-dial turnaround per city."""
+    return outbound.outbound_tat_by_city_daily(_tables(spark, path), CALLBACK_START, AS_OF)
+
+
+def approx_first_dial_tat_percentiles(spark: SparkSession, path: str) -> DataFrame:
+    """Approximate first-dial turnaround percentiles per day and city, all history."""
+    return outbound.approx_first_dial_tat_percentiles(_tables(spark, path))
+
+
+def outbound_daily_load(spark: SparkSession, path: str) -> DataFrame:
+    """Daily call-back load into a new set of report tables under the checkpoint
+    folder; returns the funnel rows written."""
+    target = fresh_scratch_path(spark, "outbound-load")
+    return outbound.outbound_daily_load(_tables(spark, path), target, AS_OF, default_start=CALLBACK_START)
