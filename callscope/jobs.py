@@ -7,11 +7,11 @@ report function in ``callscope.plans`` takes its dates as arguments.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callscope.plans import calls, ivr, orders, outbound, test_drivers, tickets
+from callscope.plans import calls, identity, ivr, orders, outbound, quality, sketches, test_drivers, tickets
 from callscope.session import fresh_scratch_path
 from callscope.sources.tables import SupportTables
 
@@ -335,3 +335,51 @@ def outbound_daily_load(spark: SparkSession, path: str) -> DataFrame:
     folder; returns the funnel rows written."""
     target = fresh_scratch_path(spark, "outbound-load")
     return outbound.outbound_daily_load(_tables(spark, path), target, AS_OF, default_start=CALLBACK_START)
+
+
+
+def repeat_callback_mobiles(spark: SparkSession, path: str) -> DataFrame:
+    """Mobiles asking for a call-back more than once a day."""
+    return outbound.repeat_callback_mobiles(_tables(spark, path))
+
+
+# Loads and data quality
+def report_append_with_load_time(spark: SparkSession, path: str) -> DataFrame:
+    """Append the daily call counts to a new report table, stamped with the local
+    time of the run, and read the table back."""
+    target = fresh_scratch_path(spark, "daily-call-counts")
+    loaded_at = datetime.now(timezone.utc).replace(tzinfo=None) + timedelta(hours=5, minutes=30)
+    return calls.report_append_with_load_time(_tables(spark, path), target, AS_OF, loaded_at)
+
+
+def call_leg_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Validate the call legs into new clean and quarantine tables; returns the
+    quarantined legs with the rules they break."""
+    root = fresh_scratch_path(spark, "leg-quality")
+    return quality.call_leg_quarantine(_tables(spark, path), f"{root}/clean", f"{root}/quarantine")
+
+
+def reference_integrity_report(spark: SparkSession, path: str) -> DataFrame:
+    """Unmatched references per relation between tables."""
+    return quality.reference_integrity_report(_tables(spark, path))
+
+
+def disposition_link_dedup(spark: SparkSession, path: str) -> DataFrame:
+    """Distinct request-to-leg links with their copy counts."""
+    return quality.disposition_link_dedup(_tables(spark, path))
+
+
+# Approximate and graph reports
+def approx_daily_distinct_conversations(spark: SparkSession, path: str) -> DataFrame:
+    """Approximate distinct conversations per local day and city."""
+    return sketches.approx_daily_distinct_conversations(_tables(spark, path))
+
+
+def approx_distinct_phones_daily(spark: SparkSession, path: str) -> DataFrame:
+    """Approximate distinct phones reached per local day and campaign."""
+    return sketches.approx_distinct_phones_daily(_tables(spark, path))
+
+
+def contact_identity_clusters(spark: SparkSession, path: str) -> DataFrame:
+    """Conversations grouped by shared phones and call-back mobiles."""
+    return identity.contact_identity_clusters(_tables(spark, path))

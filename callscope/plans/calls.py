@@ -475,3 +475,11 @@ SELECT local_date, queue_name, count(DISTINCT customer_crt_id) AS conversations,
        (count(DISTINCT customer_crt_id) FILTER (WHERE ab))::DOUBLE / count(DISTINCT customer_crt_id) AS abandon_rate
 FROM r GROUP BY 1, 2
 """
+
+
+def report_append_with_load_time(t: SupportTables, target: str, as_of: date, loaded_at) -> DataFrame:
+    """Append the daily call counts for ``as_of`` to ``target`` stamped with the load
+    time, creating the table when missing; return the whole table read back."""
+    from callscope.sources.sinks import append_with_load_time
+
+    return append_with_load_time(daily_call_counts(t, as_of, 5), target, loaded_at)

@@ -513,3 +513,21 @@ def outbound_daily_load(t: SupportTables, target_root: str, as_of: date, start:
     funnel = spark.read.parquet(paths[FUNNEL_TABLE])
     in_run = (F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(as_of))
     return funnel.where(in_run).select(*columns[FUNNEL_TABLE])
+
+
+def repeat_callback_mobiles(t: SupportTables) -> DataFrame:
+    """Mobiles that asked for a call-back more than once on the same local day."""
+    r = t.outbound_request_logs.where(F.col("mobile").isNotNull())
+    return (r.groupBy("mobile", local_date("created_at").alias("local_date"))
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count(F.when(F.col("status").isin(*EXCLUDED_REQUEST_STATUSES), 1)).alias("excluded_requests"),
+                 F.min("created_at").alias("first_request_at"), F.max("created_at").alias("last_request_at"))
+            .where(F.col("requests") >= 2))
+
+
+REPEAT_CALLBACK_MOBILES_SQL = """
+SELECT mobile, CAST(created_at + INTERVAL 330 MINUTE AS DATE) AS local_date, count(*) AS requests,
+       count(*) FILTER (WHERE status IN (2, 5)) AS excluded_requests,
+       min(created_at) AS first_request_at, max(created_at) AS last_request_at
+FROM outbound_request_logs WHERE mobile IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2
+"""
