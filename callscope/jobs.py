@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callscope.plans import calls, identity, ivr, orders, outbound, quality, sketches, test_drivers, tickets
 from callscope.session import fresh_scratch_path
+from callscope.streaming import jobs as streams
 from callscope.sources.tables import SupportTables
 
 AS_OF = date(2024, 3, 25)
@@ -383,3 +384,48 @@ def approx_distinct_phones_daily(spark: SparkSession, path: str) -> DataFrame:
 def contact_identity_clusters(spark: SparkSession, path: str) -> DataFrame:
     """Conversations grouped by shared phones and call-back mobiles."""
     return identity.contact_identity_clusters(_tables(spark, path))
+
+
+
+# Streams: each runs over everything available, then returns its result table.
+def _stream(spark: SparkSession, name: str, start, read) -> DataFrame:
+    root = fresh_scratch_path(spark, f"stream-{name}")
+    streams.run_to_end(start(root))
+    return read(spark, root)
+
+
+def call_counts_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Daily conversation counts maintained from the response stream."""
+    return _stream(spark, "call-counts", lambda root: streams.start_call_counts(spark, path, root),
+                   streams.read_call_counts)
+
+
+def escalation_rate_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Daily escalation rate maintained from the ticket-detail stream."""
+    return _stream(spark, "escalation-rate", lambda root: streams.start_escalation_rate(spark, path, root),
+                   streams.read_escalation_rate)
+
+
+def driver_call_sessions_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Driver IVR sessions (30-minute silence) maintained from the response stream."""
+    return _stream(spark, "driver-sessions", lambda root: streams.start_driver_sessions(spark, path, root),
+                   streams.read_driver_sessions)
+
+
+def disposition_link_dedup_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Distinct request-to-leg links passed on once from the link stream."""
+    return _stream(spark, "link-dedup", lambda root: streams.start_link_dedup(spark, path, root),
+                   streams.read_link_dedup)
+
+
+def outbound_request_stream_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Call-back requests landed from the stream in a date-partitioned table."""
+    return _stream(spark, "request-archive", lambda root: streams.start_request_archive(spark, path, root),
+                   streams.read_request_archive)
+
+
+def outbound_funnel_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The call-back funnel over all requests, maintained from the request stream."""
+    tables = _tables(spark, path)
+    return _stream(spark, "funnel", lambda root: streams.start_outbound_funnel(spark, path, tables, root),
+                   streams.read_outbound_funnel)
