@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callscope.plans import calls, identity, ivr, orders, outbound, quality, sketches, test_drivers, tickets
+from callscope.plans import calls, identity, ivr, models, orders, outbound, quality, sketches, test_drivers, tickets
 from callscope.session import fresh_scratch_path
 from callscope.streaming import jobs as streams
 from callscope.sources.tables import SupportTables
@@ -429,3 +429,20 @@ def outbound_funnel_stream(spark: SparkSession, path: str) -> DataFrame:
     tables = _tables(spark, path)
     return _stream(spark, "funnel", lambda root: streams.start_outbound_funnel(spark, path, tables, root),
                    streams.read_outbound_funnel)
+
+
+
+# Models
+def escalation_classifier(spark: SparkSession, path: str) -> DataFrame:
+    """Escalation probability of the last two weeks' ticket details."""
+    return models.escalation_classifier(_tables(spark, path))
+
+
+def call_volume_forecast(spark: SparkSession, path: str) -> DataFrame:
+    """Two-week forecast of daily conversations per city."""
+    return models.call_volume_forecast(_tables(spark, path))
+
+
+def callback_connect_model(spark: SparkSession, path: str) -> DataFrame:
+    """Connect probability of call-back dials per hour, city, stage, vehicle and dial."""
+    return models.callback_connect_model(_tables(spark, path))
