@@ -447,8 +447,8 @@ SELECT CAST(isodow(response_ts + INTERVAL 330 MINUTE) AS INTEGER) AS weekday,
        CAST(hour(response_ts + INTERVAL 330 MINUTE) AS INTEGER) AS hour,
        count(DISTINCT customer_crt_id) AS conversations,
        count(DISTINCT CAST(response_ts + INTERVAL 330 MINUTE AS DATE)) AS days,
-       count(DISTINCT customer_crt_id)::DOUBLE / count(DISTINCT CAST(response_ts + INTERVAL 330 MINUTE AS DATE))
-         AS avg_per_day
+       count(DISTINCT customer_crt_id)::DOUBLE
+         / nullif(count(DISTINCT CAST(response_ts + INTERVAL 330 MINUTE AS DATE)), 0) AS avg_per_day
 FROM caller_responses GROUP BY 1, 2
 """
 
