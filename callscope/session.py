@@ -58,3 +58,17 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
 def fresh_scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the checkpoint root."""
     return scratch_path(spark, "runs", f"{name}-{os.getpid()}-{os.urandom(6).hex()}")
+
+
+def materialize(df, path: str):
+    """Write ``df`` as Parquet at ``path`` and read it back: the plan is computed once
+    and later steps start from the stored table, not from its lineage."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the current run created for itself."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
