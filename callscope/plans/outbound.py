@@ -88,12 +88,15 @@ def _window_links(t: SupportTables, requests: DataFrame) -> DataFrame:
 
 
 def outbound_call_legs(t: SupportTables, start: date | None, as_of: date | None,
-                       campaign: int = CALLBACK_CAMPAIGN, requests: DataFrame | None = None) -> DataFrame:
+                       campaign: int = CALLBACK_CAMPAIGN, requests: DataFrame | None = None,
+                       links: DataFrame | None = None) -> DataFrame:
     """Call-back campaign legs of both leg tables linked to the window's requests and
     created from ``start`` on, with local dial time, rounded dial epoch and phone
     suffix.  A leg linked several times appears once per table it is found in."""
-    requests = outbound_requests(t, start, as_of) if requests is None else requests
-    linked = key_set(_window_links(t, requests), "disposition_id", "__leg")
+    if links is None:
+        requests = outbound_requests(t, start, as_of) if requests is None else requests
+        links = _window_links(t, requests)
+    linked = key_set(links, "disposition_id", "__leg")
     frames = []
     for name, legs in (("disposed_calls", t.disposed_calls), ("abandoned_calls", t.abandoned_calls)):
         legs = legs.where(F.col("campaign_id") == F.lit(campaign))
@@ -209,8 +212,9 @@ def outbound_attempt_facts(t: SupportTables, start: date | None, as_of: date | N
     one row.  Adds eligibility (``flag``), ``attempted``, the dense dial rank within
     the request and the rank of connected dials."""
     requests = outbound_requests(t, start, as_of)
-    links = _window_links(t, requests).select(F.col("outbound_request_log_id").alias("__req"), "disposition_id")
-    legs = outbound_call_legs(t, start, as_of, requests=requests).select(
+    window_links = _window_links(t, requests)
+    links = window_links.select(F.col("outbound_request_log_id").alias("__req"), "disposition_id")
+    legs = outbound_call_legs(t, start, as_of, links=window_links).select(
         F.col("disposed_call_id"), "system_disposition", "hangup_details", "dialed_time_ist", "dialed_epoch_ts")
     context = outbound_call_context(t, start, as_of, requests=requests).select(
         F.col("source_id").alias("__src"), "city", "ivr", "channel", "vehicle_id", "call_raisedby", "order_status",
