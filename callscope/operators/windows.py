@@ -54,3 +54,39 @@ def latest_per_key(df: DataFrame, key: str, ts: str) -> DataFrame:
               .agg(F.max(ts).alias("__newest")))
     cond = (F.col(key) == F.col("__key")) & (F.col(ts) == F.col("__newest"))
     return df.join(newest, cond, "left_semi")
+
+
+def skew_safe_rank(df: DataFrame, keys: Sequence[str], value: str, name: str, dense: bool = False) -> DataFrame:
+    """``rank()`` (or ``dense_rank()``) of ``value`` ascending within ``keys``, NULLs
+    last, without holding any group in one task.
+
+    Ranks depend only on the distinct values of a group and how often each occurs,
+    so rows are first reduced to (keys, value, count).  Those are range-partitioned
+    on (keys, value): a group with many values spans several partitions, and equal
+    values never straddle two.  Each partition ranks its values locally; adding the
+    rows (or values) of the same group in earlier partitions gives the global rank,
+    which is joined back to the rows on (keys, value).
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = (df.groupBy(*keys, F.col(value).alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
+               .withColumn("__null", F.col("__v").isNull().cast("int")))
+    staged = (counted.repartitionByRange(parts, *keys, "__null", "__v")
+              .withColumn("__pid", F.spark_partition_id())
+              .withColumn("__w", (F.lit(1) if dense else F.col("__n")).cast("long")))
+    before = (Window.partitionBy(*keys, "__pid").orderBy("__null", "__v")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    local = staged.withColumn("__local", F.coalesce(F.sum("__w").over(before), F.lit(0)))
+    sizes = local.groupBy(*keys, "__pid").agg(F.sum("__w").alias("__size"))
+    earlier = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (sizes.withColumn("__offset", F.coalesce(F.sum("__size").over(earlier), F.lit(0)))
+               .select(*[F.col(k).alias(f"__o_{k}") for k in keys], F.col("__pid").alias("__o_pid"), "__offset"))
+    same_part = F.col("__pid") == F.col("__o_pid")
+    for k in keys:
+        same_part = same_part & F.col(k).eqNullSafe(F.col(f"__o_{k}"))
+    ranked = (local.join(offsets, same_part)
+              .select(*[F.col(k).alias(f"__k_{k}") for k in keys], "__v",
+                      (F.col("__local") + F.col("__offset") + 1).cast("int").alias(name)))
+    cond = df[value].eqNullSafe(ranked["__v"])
+    for k in keys:
+        cond = cond & df[k].eqNullSafe(ranked[f"__k_{k}"])
+    return df.join(ranked, cond, "left").drop("__v", *[f"__k_{k}" for k in keys])

@@ -16,7 +16,7 @@ from callscope.operators.joins import key_set, with_membership
 from callscope.operators.rules import TWO_WHEELER_VEHICLE, queue_stage_coarse as coarse_rule
 from callscope.operators.rules import queue_stage_fine as fine_rule
 from callscope.operators.sets import union_aligned
-from callscope.operators.windows import latest_per_key, rank_within
+from callscope.operators.windows import latest_per_key, rank_within, skew_safe_rank
 from callscope.sources.tables import SupportTables
 
 DRIVER, CUSTOMER = 1, 2
@@ -370,7 +370,7 @@ def call_sequence_per_order(t: SupportTables) -> DataFrame:
     per_order = r.groupBy(F.col("order_id").alias("__order")).agg(
         F.count(F.lit(1)).alias("responses_on_order"),
         F.count_distinct("customer_crt_id").alias("conversations_on_order"))
-    ranked = rank_within(r, ["order_id"], [F.col("response_ts").asc_nulls_last()], "call_sequence")
+    ranked = skew_safe_rank(r, ["order_id"], "response_ts", "call_sequence")
     return (ranked.join(per_order, F.col("order_id") == F.col("__order"))
             .select("id", "order_id", "response_ts", F.col("call_sequence").cast("int").alias("call_sequence"),
                     "responses_on_order", "conversations_on_order", (F.col("call_sequence") > 1).alias("is_repeat")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callscope.functions.text import contains_ci, keypress_steps as step_columns
 from callscope.operators.rules import drop_ivr_completion
-from callscope.operators.windows import attach_group_aggregates, rank_within
+from callscope.operators.windows import attach_group_aggregates, skew_safe_rank
 from callscope.sources.tables import SupportTables
 
 DRIVER = 1
@@ -49,7 +49,7 @@ def abandoned_driver_flow(t: SupportTables, ivr_word: str) -> DataFrame:
             .join(orders, F.col("order_id") == F.col("__oid"))
             .join(regions, F.col("geo_region_id") == F.col("__rid"), "left"))
     rows = attach_group_aggregates(rows, ["order_id"], F.count("call_id").alias("total_attempts"))
-    rows = rank_within(rows, ["order_id"], [F.col("call_id").asc_nulls_last()], "call_sequence")
+    rows = skew_safe_rank(rows, ["order_id"], "call_id", "call_sequence")
     steps = step_columns("dtmf_inputs")
     return rows.select(
         "order_id", F.col("call_sequence").cast("int").alias("call_sequence"), "total_attempts", "call_id",

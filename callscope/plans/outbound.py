@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.functions.text import map_value, phone_suffix
@@ -27,6 +27,7 @@ from callscope.operators.joins import key_set
 from callscope.operators.rules import (ATTEMPTED_DISPOSITIONS, EXCLUDED_REQUEST_STATUSES, caller_label,
                                        order_link_label, order_status_label, request_stage, vehicle_label)
 from callscope.operators.sets import union_aligned
+from callscope.operators.windows import dense_rank_non_null
 from callscope.sources.tables import SupportTables
 
 CALLBACK_CAMPAIGN = 38
@@ -221,11 +222,10 @@ def outbound_attempt_facts(t: SupportTables, start: date | None, as_of: date | N
         "call_type_modified", "vehicle_name")
     dials = (requests.join(links, F.col("id") == F.col("__req"), "left")
              .join(legs, F.col("disposition_id") == F.col("disposed_call_id"), "left"))
-    # The rank depends only on the request's dials, so it is taken before the context
-    # rows multiply them.
-    by_time = Window.partitionBy("id").orderBy(F.col("dialed_time_ist").asc_nulls_last())
-    dial_time = F.col("dialed_time_ist")
-    dials = dials.withColumn("call_rank", F.when(dial_time.isNotNull(), F.dense_rank().over(by_time)).cast("int"))
+    # The rank depends only on the request's distinct dial times (a request has a
+    # handful of linked legs), so it is taken over those before the context rows
+    # multiply the dials, and joined back.
+    dials = dense_rank_non_null(dials, ["id"], "dialed_time_ist", "call_rank")
     facts = dials.join(context, F.col("source_id") == F.col("__src"), "left")
     disposition = F.col("system_disposition")
     status = F.col("status")
