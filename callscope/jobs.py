@@ -446,3 +446,20 @@ def call_volume_forecast(spark: SparkSession, path: str) -> DataFrame:
 def callback_connect_model(spark: SparkSession, path: str) -> DataFrame:
     """Connect probability of call-back dials per hour, city, stage, vehicle and dial."""
     return models.callback_connect_model(_tables(spark, path))
+
+
+
+# Further reports
+def weekly_handle_time_by_vehicle(spark: SparkSession, path: str) -> DataFrame:
+    """Average handle time per local week, order/no-order segment and vehicle type."""
+    return calls.weekly_handle_time_by_vehicle(_tables(spark, path))
+
+
+def callback_retry_gap(spark: SparkSession, path: str) -> DataFrame:
+    """Connect rate of repeat call-back dials by the gap since the previous dial."""
+    return outbound.callback_retry_gap(_tables(spark, path))
+
+
+def ticket_reopen_rate(spark: SparkSession, path: str) -> DataFrame:
+    """Closed tickets with later detail rows, per month and issue token."""
+    return tickets.ticket_reopen_rate(_tables(spark, path))

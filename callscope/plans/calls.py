@@ -13,7 +13,8 @@ from callscope.functions.timeframes import (epoch_micros, local_date, local_hour
                                             trailing_days, ts_in_local_days, week_start)
 from callscope.operators.aggregates import conditional_distinct_counts
 from callscope.operators.joins import key_set, with_membership
-from callscope.operators.rules import TWO_WHEELER_VEHICLE, queue_stage_coarse as coarse_rule
+from callscope.operators.rules import TWO_WHEELER_VEHICLE, vehicle_label
+from callscope.operators.rules import queue_stage_coarse as coarse_rule
 from callscope.operators.rules import queue_stage_fine as fine_rule
 from callscope.operators.sets import union_aligned
 from callscope.operators.windows import latest_per_key, rank_within, skew_safe_rank
@@ -483,3 +484,46 @@ def report_append_with_load_time(t: SupportTables, target: str, as_of: date, loa
     from callscope.sources.sinks import append_with_load_time
 
     return append_with_load_time(daily_call_counts(t, as_of, 5), target, loaded_at)
+
+
+def weekly_handle_time_by_vehicle(t: SupportTables) -> DataFrame:
+    """Average handle time and conversations per local week (of the response write
+    time), order/no-order segment and vehicle type (the order's vehicle for calls on
+    an order, else the calling driver's), for staffing by fleet."""
+    order_vehicle = t.spot_orders.select(F.col("id").alias("__oid"), F.col("vehicle_id").alias("order_vehicle"))
+    driver_vehicle = t.drivers.select(F.col("id").alias("__did"), F.col("vehicle_id").alias("driver_vehicle"))
+    on_order = F.col("order_id").isNotNull()
+    vehicle = F.when(on_order, F.col("order_vehicle")).otherwise(F.col("driver_vehicle"))
+    responses = (t.caller_responses.where(F.col("customer_crt_id").isNotNull())
+                 .join(order_vehicle, F.col("order_id") == F.col("__oid"), "left")
+                 .join(driver_vehicle, F.col("driver_id") == F.col("__did"), "left")
+                 .select(F.col("customer_crt_id").alias("__conv"),
+                         week_start(local_date("created_at")).alias("week"),
+                         F.when(on_order, "OR").otherwise("NOR").alias("segment"),
+                         vehicle_label(vehicle).alias("vehicle_name"))
+                 .groupBy("__conv", "week", "segment", "vehicle_name").agg(F.count(F.lit(1)).alias("responses")))
+    paired = responses.join(_leg_durations(t, None), "__conv")
+    calls = F.count(F.lit(1))
+    total = F.sum(F.col("responses") * F.col("leg_ms"))
+    return paired.groupBy("week", "segment", "vehicle_name").agg(
+        calls.alias("calls"), handle_time_seconds(total, calls).alias("aht"))
+
+
+WEEKLY_HANDLE_TIME_BY_VEHICLE_SQL = """
+WITH l AS (
+  SELECT customerCRTId, CAST(talk_time + hold_time AS BIGINT) AS ms FROM disposed_calls
+  UNION ALL SELECT customerCRTId, CAST(0 AS BIGINT) FROM abandoned_calls),
+r AS (
+  SELECT c.customer_crt_id,
+         CAST(date_trunc('week', CAST(c.created_at + INTERVAL 330 MINUTE AS DATE)) AS DATE) AS week,
+         CASE WHEN c.order_id IS NOT NULL THEN 'OR' ELSE 'NOR' END AS segment,
+         CASE WHEN c.order_id IS NOT NULL THEN o.vehicle_id ELSE d.vehicle_id END AS vid
+  FROM caller_responses c LEFT JOIN spot_orders o ON c.order_id = o.id LEFT JOIN drivers d ON c.driver_id = d.id),
+p AS (
+  SELECT week, segment, CASE WHEN vid IS NULL THEN 'ND' WHEN vid = 97 THEN '2w' ELSE 'Trucks' END AS vehicle_name,
+         customer_crt_id, l.ms
+  FROM r JOIN l ON r.customer_crt_id = l.customerCRTId)
+SELECT week, segment, vehicle_name, count(DISTINCT customer_crt_id) AS calls,
+       {aht} AS aht
+FROM p GROUP BY 1, 2, 3
+""".format(aht=_SQL_AHT.format(ms="(sum(ms) // count(DISTINCT customer_crt_id))"))

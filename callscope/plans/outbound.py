@@ -535,3 +535,42 @@ SELECT mobile, CAST(created_at + INTERVAL 330 MINUTE AS DATE) AS local_date, cou
        min(created_at) AS first_request_at, max(created_at) AS last_request_at
 FROM outbound_request_logs WHERE mobile IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2
 """
+
+
+# Retry spacing: the gap before each repeat dial, in buckets of minutes, in order.
+RETRY_GAP_BUCKETS = ((5, "under 5 min"), (15, "5-15 min"), (30, "15-30 min"), (60, "30-60 min"),
+                     (None, "60 min or more"))
+
+
+def callback_retry_gap(t: SupportTables) -> DataFrame:
+    """Connect rate of repeat call-back dials by the time since the request's previous
+    dial, to tune retry spacing.  Each dial (request, leg) counts once; the previous
+    dial is the request's dial of the rank before, found by a join, not a window."""
+    facts = outbound_attempt_facts(t, None, None).where(F.col("call_rank").isNotNull())
+    dials = facts.select("id", "disposed_call_id", "call_rank", "dialed_epoch_ts", "system_disposition").distinct()
+    previous = (dials.groupBy(F.col("id").alias("__pid"), (F.col("call_rank") + 1).alias("__next"))
+                .agg(F.max("dialed_epoch_ts").alias("__prev_ts")))
+    repeats = dials.join(previous, (F.col("id") == F.col("__pid")) & (F.col("call_rank") == F.col("__next")))
+    gap_minutes = (F.col("dialed_epoch_ts") - F.col("__prev_ts")) / F.lit(60.0)
+    bucket = None
+    for limit, label in RETRY_GAP_BUCKETS:
+        cond = F.lit(True) if limit is None else gap_minutes < limit
+        bucket = F.when(cond, label) if bucket is None else bucket.when(cond, label)
+    connected = F.count(F.when(F.col("system_disposition") == "CONNECTED", 1))
+    return (repeats.withColumn("gap_bucket", bucket).groupBy("gap_bucket")
+            .agg(F.count(F.lit(1)).alias("dials"), connected.alias("connected"),
+                 (connected / F.count(F.lit(1))).alias("connect_rate")))
+
+
+CALLBACK_RETRY_GAP_SQL = f"""
+WITH f AS ({_facts_sql('1900-01-01', '2100-01-01')}),
+d AS (SELECT DISTINCT id, disposed_call_id, call_rank, dialed_epoch_ts, system_disposition FROM f
+      WHERE call_rank IS NOT NULL),
+p AS (SELECT id, call_rank + 1 AS nxt, max(dialed_epoch_ts) AS prev_ts FROM d GROUP BY 1, 2),
+r AS (SELECT d.*, (d.dialed_epoch_ts - p.prev_ts) / 60.0 AS gap FROM d JOIN p ON d.id = p.id AND d.call_rank = p.nxt)
+SELECT CASE WHEN gap < 5 THEN 'under 5 min' WHEN gap < 15 THEN '5-15 min' WHEN gap < 30 THEN '15-30 min'
+            WHEN gap < 60 THEN '30-60 min' ELSE '60 min or more' END AS gap_bucket,
+       count(*) AS dials, count(*) FILTER (WHERE system_disposition = 'CONNECTED') AS connected,
+       (count(*) FILTER (WHERE system_disposition = 'CONNECTED'))::DOUBLE / count(*) AS connect_rate
+FROM r GROUP BY 1
+"""

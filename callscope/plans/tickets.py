@@ -426,3 +426,31 @@ def frequent_issue_tokens(t: SupportTables, share: float = 0.05) -> DataFrame:
     return (per_token.join(per_month, F.col("month") == F.col("__m"))
             .where(F.col("approx_count") >= F.col("__n") * F.lit(share))
             .select("month", "reason", "approx_count"))
+
+
+def ticket_reopen_rate(t: SupportTables) -> DataFrame:
+    """Per local month of ticket creation and issue token: closed tickets, those with
+    a detail row written after the close (reopened), and the reopen rate."""
+    rows = _case_tokens(t).where(F.col("closed_at").isNotNull())
+    later = (t.sf_case_cc_details.select(F.col("case_cc_id").alias("__case"), F.col("created_at").alias("__at")))
+    cases = t.sf_cases.where(F.col("closed_at").isNotNull()).select(F.col("id").alias("__cid"), "closed_at")
+    reopened = (cases.join(later, (F.col("__cid") == F.col("__case")) & (F.col("__at") > F.col("closed_at")),
+                           "left_semi").select(F.col("__cid").alias("__reopened")).withColumn("reopened", F.lit(True)))
+    rows = (rows.join(reopened, F.col("case_id") == F.col("__reopened"), "left")
+            .withColumn("month", month_start(local_date("case_created_at"))))
+    agg = conditional_distinct_counts(rows, ["month", "reason"], "case_id", {
+        "closed_tickets": None, "reopened_tickets": F.coalesce(F.col("reopened"), F.lit(False))})
+    return agg.withColumn("reopen_rate", ratio("reopened_tickets", "closed_tickets"))
+
+
+TICKET_REOPEN_RATE_SQL = _CASE_TOKENS_SQL + """,
+r AS (
+  SELECT k.*, CAST(date_trunc('month', CAST(case_created_at + INTERVAL 330 MINUTE AS DATE)) AS DATE) AS month,
+         EXISTS (SELECT 1 FROM sf_case_cc_details d WHERE d.case_cc_id = k.case_id AND d.created_at > k.closed_at)
+           AS reopened
+  FROM k WHERE closed_at IS NOT NULL)
+SELECT month, reason, count(DISTINCT case_id) AS closed_tickets,
+       count(DISTINCT case_id) FILTER (WHERE reopened) AS reopened_tickets,
+       (count(DISTINCT case_id) FILTER (WHERE reopened))::DOUBLE / count(DISTINCT case_id) AS reopen_rate
+FROM r GROUP BY 1, 2
+"""

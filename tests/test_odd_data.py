@@ -5,13 +5,14 @@ import duckdb
 import pytest
 
 from callscope.schemas import SCHEMAS
-from tests import test_calls, test_ivr_and_test_drivers, test_orders, test_outbound, test_tickets
+from tests import (test_added_reports, test_calls, test_ivr_and_test_drivers, test_orders, test_outbound,
+                   test_tickets)
 from tests.conftest import DATA_ROOT
 from tests.compare import assert_same_rows
 
 ODD_DIR = DATA_ROOT / "odd"
 CASES = (test_orders.CASES + test_calls.CASES + test_ivr_and_test_drivers.CASES + test_tickets.CASES
-         + test_outbound.CASES)
+         + test_outbound.CASES + test_added_reports.CASES)
 
 
 @pytest.fixture(scope="module")
