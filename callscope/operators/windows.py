@@ -20,12 +20,15 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], nam
 def dense_rank_non_null(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Dense rank of ``value`` ascending within ``keys``; NULL values get a NULL rank.
 
-    The rank is computed over the distinct (keys, value) pairs only and joined back,
-    so repeated rows of a group never enter the window.
+    The rank is taken as in :func:`skew_safe_rank` over the distinct non-NULL
+    (keys, value) pairs and joined back, so repeated rows of a group never enter a
+    window and a group with very many values is ranked across several tasks.
     """
-    distinct = (df.select(*keys, value).where(F.col(value).isNotNull()).distinct()
-                .withColumn(name, F.dense_rank().over(Window.partitionBy(*keys).orderBy(value)).cast("int")))
-    return df.join(distinct, [*keys, value], "left")
+    ranked = _value_ranks(df.where(F.col(value).isNotNull()), keys, value, name, dense=True)
+    cond = df[value] == ranked["__v"]
+    for k in keys:
+        cond = cond & df[k].eqNullSafe(ranked[f"__k_{k}"])
+    return df.join(ranked, cond, "left").drop("__v", *[f"__k_{k}" for k in keys])
 
 
 def attach_group_aggregates(df: DataFrame, keys: Sequence[str], *aggs: Column) -> DataFrame:
@@ -67,6 +70,16 @@ def skew_safe_rank(df: DataFrame, keys: Sequence[str], value: str, name: str, de
     rows (or values) of the same group in earlier partitions gives the global rank,
     which is joined back to the rows on (keys, value).
     """
+    ranked = _value_ranks(df, keys, value, name, dense)
+    cond = df[value].eqNullSafe(ranked["__v"])
+    for k in keys:
+        cond = cond & df[k].eqNullSafe(ranked[f"__k_{k}"])
+    return df.join(ranked, cond, "left").drop("__v", *[f"__k_{k}" for k in keys])
+
+
+def _value_ranks(df: DataFrame, keys: Sequence[str], value: str, name: str, dense: bool) -> DataFrame:
+    """One row per distinct (keys, value): the keys as ``__k_<key>``, the value as
+    ``__v`` and its rank as ``name``."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted = (df.groupBy(*keys, F.col(value).alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
                .withColumn("__null", F.col("__v").isNull().cast("int")))
@@ -83,10 +96,6 @@ def skew_safe_rank(df: DataFrame, keys: Sequence[str], value: str, name: str, de
     same_part = F.col("__pid") == F.col("__o_pid")
     for k in keys:
         same_part = same_part & F.col(k).eqNullSafe(F.col(f"__o_{k}"))
-    ranked = (local.join(offsets, same_part)
-              .select(*[F.col(k).alias(f"__k_{k}") for k in keys], "__v",
-                      (F.col("__local") + F.col("__offset") + 1).cast("int").alias(name)))
-    cond = df[value].eqNullSafe(ranked["__v"])
-    for k in keys:
-        cond = cond & df[k].eqNullSafe(ranked[f"__k_{k}"])
-    return df.join(ranked, cond, "left").drop("__v", *[f"__k_{k}" for k in keys])
+    return (local.join(offsets, same_part)
+            .select(*[F.col(k).alias(f"__k_{k}") for k in keys], "__v",
+                    (F.col("__local") + F.col("__offset") + 1).cast("int").alias(name)))

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from callscope.operators.aggregates import conditional_distinct_counts
-from callscope.operators.windows import latest_per_key, skew_safe_rank
+from callscope.operators.windows import dense_rank_non_null, latest_per_key, skew_safe_rank
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +29,15 @@ def test_skew_safe_rank_equals_window_rank(spark, rows, dense):
     assert Counter(map(tuple, got.select("g", "v", "c", "r").collect())) == Counter(map(tuple, expected.collect()))
 
 
+def test_dense_rank_non_null_equals_window_dense_rank(spark, rows):
+    df = spark.createDataFrame(rows, "g string, v int, c string")
+    with_value = df.where(F.col("v").isNotNull())
+    expected = (with_value.withColumn("r", F.dense_rank().over(Window.partitionBy("g").orderBy("v")))
+                .unionByName(df.where(F.col("v").isNull()).withColumn("r", F.lit(None).cast("int"))))
+    got = dense_rank_non_null(df, ["g"], "v", "r")
+    assert Counter(map(tuple, got.select("g", "v", "c", "r").collect())) == Counter(map(tuple, expected.collect()))
+
+
 def test_conditional_distinct_counts_equals_brute_force(spark, rows):
     df = spark.createDataFrame(rows, "g string, v int, c string")
     got = {r.g: (r.all, r.xs) for r in conditional_distinct_counts(
