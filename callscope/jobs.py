@@ -463,3 +463,13 @@ def callback_retry_gap(spark: SparkSession, path: str) -> DataFrame:
 def ticket_reopen_rate(spark: SparkSession, path: str) -> DataFrame:
     """Closed tickets with later detail rows, per month and issue token."""
     return tickets.ticket_reopen_rate(_tables(spark, path))
+
+
+def agent_handle_time(spark: SparkSession, path: str) -> DataFrame:
+    """Legs, connect rate, conversations and handle time per agent and local week."""
+    return calls.agent_handle_time(_tables(spark, path))
+
+
+def ivr_flow_by_city(spark: SparkSession, path: str) -> DataFrame:
+    """Drop-IVR no-input, completion and repeat-caller shares per city and week."""
+    return ivr.ivr_flow_by_city(_tables(spark, path))

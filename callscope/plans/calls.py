@@ -527,3 +527,46 @@ SELECT week, segment, vehicle_name, count(DISTINCT customer_crt_id) AS calls,
        {aht} AS aht
 FROM p GROUP BY 1, 2, 3
 """.format(aht=_SQL_AHT.format(ms="(sum(ms) // count(DISTINCT customer_crt_id))"))
+
+
+def agent_handle_time(t: SupportTables) -> DataFrame:
+    """Per local week (of the leg's creation) and agent: legs from both leg tables,
+    connected legs and the connect rate, distinct conversations, and the average
+    handle time (talk + hold, s) per connected leg, for coaching and staffing.
+
+    Legs are first reduced to one row per (week, agent, conversation) and then to
+    one row per (week, agent); both are partial aggregates, so a busy agent or a
+    long conversation is combined map-side before any shuffle.
+    """
+    frames = []
+    for name, df in (("disposed", t.disposed_calls), ("abandoned", t.abandoned_calls)):
+        frames.append(df.where(F.col("user_id").isNotNull()).select(
+            week_start(local_date("created_at")).alias("week"), "user_id",
+            F.col("customerCRTId").alias("__conv"),
+            (F.col("system_disposition") == "CONNECTED").alias("__connected"),
+            _leg_ms(name).cast("long").alias("__ms")))
+    legs = frames[0].unionByName(frames[1])
+    per_conv = legs.groupBy("week", "user_id", "__conv").agg(
+        F.count(F.lit(1)).alias("__legs"), F.count(F.when(F.col("__connected"), 1)).alias("__conn"),
+        F.sum("__ms").alias("__ms"))
+    per_agent = per_conv.groupBy("week", "user_id").agg(
+        F.sum("__legs").alias("legs"), F.sum("__conn").alias("connected_legs"),
+        F.count("__conv").alias("conversations"), F.sum("__ms").alias("__ms"))
+    return per_agent.select(
+        "week", "user_id", "legs", "connected_legs", ratio("connected_legs", "legs").alias("connect_rate"),
+        "conversations", handle_time_seconds("__ms", "connected_legs").alias("aht"))
+
+
+AGENT_HANDLE_TIME_SQL = """
+WITH l AS (
+  SELECT user_id, created_at, customerCRTId, system_disposition, CAST(talk_time + hold_time AS BIGINT) AS ms
+  FROM disposed_calls
+  UNION ALL SELECT user_id, created_at, customerCRTId, system_disposition, CAST(0 AS BIGINT) FROM abandoned_calls)
+SELECT CAST(date_trunc('week', CAST(created_at + INTERVAL 330 MINUTE AS DATE)) AS DATE) AS week, user_id,
+       count(*) AS legs, count(*) FILTER (WHERE system_disposition = 'CONNECTED') AS connected_legs,
+       (count(*) FILTER (WHERE system_disposition = 'CONNECTED'))::DOUBLE / count(*) AS connect_rate,
+       count(DISTINCT customerCRTId) AS conversations,
+       {aht} AS aht
+FROM l WHERE user_id IS NOT NULL GROUP BY 1, 2
+""".format(aht=_SQL_AHT.format(
+    ms="(sum(ms) // nullif(count(*) FILTER (WHERE system_disposition = 'CONNECTED'), 0))"))

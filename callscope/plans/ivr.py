@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callscope.functions.text import contains_ci, keypress_steps as step_columns
+from callscope.functions.text import contains_ci, keypress_steps as step_columns, ratio
+from callscope.functions.timeframes import local_date, week_start
 from callscope.operators.rules import drop_ivr_completion
 from callscope.operators.windows import attach_group_aggregates, skew_safe_rank
 from callscope.sources.tables import SupportTables
@@ -34,17 +35,18 @@ _FLOW_COLUMNS = ("order_id", "call_sequence", "total_attempts", "call_id", "call
                  "first_step", "second_step", "last_step", "total_steps", "geo_region_id", "region_name")
 
 
-def abandoned_driver_flow(t: SupportTables, ivr_word: str) -> DataFrame:
+def abandoned_driver_flow(t: SupportTables, ivr_word: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Abandoned legs paired with the driver IVR responses of their conversation on an
     IVR whose name contains ``ivr_word`` (and not 'customer'), for orders with a
-    region; with each call's sequence and the attempts per order."""
+    region; with each call's sequence and the attempts per order.  ``extra`` names
+    further leg columns to carry along."""
     responses = t.caller_responses.where(
         contains_ci("ivr", ivr_word) & ~contains_ci("ivr", "customer") & (F.col("caller_type") == DRIVER)
     ).select(F.col("customer_crt_id").alias("__conv"), "order_id", "ivr")
     orders = t.spot_orders.where(F.col("geo_region_id").isNotNull()).select(
         F.col("id").alias("__oid"), "geo_region_id")
     regions = t.lookup("geo_regions").select(F.col("id").alias("__rid"), F.col("name").alias("region_name"))
-    legs = t.abandoned_calls.select("customerCRTId", "call_id", "call_list_id", "dtmf_inputs")
+    legs = t.abandoned_calls.select("customerCRTId", "call_id", "call_list_id", "dtmf_inputs", *extra)
     rows = (legs.join(responses, F.col("customerCRTId") == F.col("__conv"))
             .join(orders, F.col("order_id") == F.col("__oid"))
             .join(regions, F.col("geo_region_id") == F.col("__rid"), "left"))
@@ -54,7 +56,7 @@ def abandoned_driver_flow(t: SupportTables, ivr_word: str) -> DataFrame:
     return rows.select(
         "order_id", F.col("call_sequence").cast("int").alias("call_sequence"), "total_attempts", "call_id",
         "call_list_id", "dtmf_inputs", "ivr", *[c.alias(n) for n, c in steps.items()], "geo_region_id",
-        "region_name")
+        "region_name", *extra)
 
 
 def ivr_drop_detail(t: SupportTables) -> DataFrame:
@@ -155,3 +157,47 @@ def ivr_transit_sample(t: SupportTables, n: int = 100) -> DataFrame:
     """
     rows = abandoned_driver_flow(t, "transit")
     return rows.orderBy(*[F.col(c).asc_nulls_last() for c in _FLOW_COLUMNS]).limit(n)
+
+
+def ivr_flow_by_city(t: SupportTables) -> DataFrame:
+    """Drop-IVR outcomes per local week (of the abandoned leg) and city: calls, the
+    shares (0-1) with no input, with a completed flow and from repeat callers (orders
+    with more than one attempt over all history), and the repeat callers' lists.
+
+    Attempts per order are counted over the whole flow before the rows are grouped,
+    so a repeat caller whose attempts span two weeks counts as repeat in both.
+    """
+    d = abandoned_driver_flow(t, "drop", extra=("created_at",))
+    flags = drop_ivr_completion("first_step", "last_step", "total_steps")
+    d = d.select("*", flags["complete_string"].alias("complete_string"),
+                 week_start(local_date("created_at")).alias("week"))
+    has_call = F.col("call_id").isNotNull()
+    keys = F.col("dtmf_inputs")
+    repeat = F.col("total_attempts") > 1
+    calls = F.count("call_id")
+
+    def share(cond):
+        return ratio(F.count(F.when(has_call & cond, 1)), calls)
+
+    return d.groupBy("week", "region_name").agg(
+        calls.alias("calls"),
+        share(keys == "").alias("no_input_share"),
+        share((keys != "") & (F.col("complete_string") == 1)).alias("flow_complete_share"),
+        share(repeat).alias("repeat_caller_share"),
+        F.count_distinct(F.when(repeat, F.col("call_list_id"))).alias("repeat_users"))
+
+
+IVR_FLOW_BY_CITY_SQL = _FLOW_SQL.format(word="drop").replace(
+    "SELECT cr.order_id, ac.call_id,", "SELECT ac.created_at, cr.order_id, ac.call_id,").replace(
+    "         geo_region_id, region_name\n  FROM k)", "         geo_region_id, region_name, created_at\n  FROM k)") + """
+SELECT CAST(date_trunc('week', CAST(created_at + INTERVAL 330 MINUTE AS DATE)) AS DATE) AS week, region_name,
+       count(call_id) AS calls,
+       (count(call_id) FILTER (WHERE dtmf_inputs = ''))::DOUBLE / nullif(count(call_id), 0) AS no_input_share,
+       (count(call_id) FILTER (WHERE dtmf_inputs <> '' AND total_steps > 1
+          AND ((first_step = '1' AND last_step IN ('1', '2', '3', '4', '5', '6'))
+               OR (first_step = '2' AND last_step IN ('1', '9')))))::DOUBLE / nullif(count(call_id), 0)
+         AS flow_complete_share,
+       (count(call_id) FILTER (WHERE total_attempts > 1))::DOUBLE / nullif(count(call_id), 0) AS repeat_caller_share,
+       count(DISTINCT call_list_id) FILTER (WHERE total_attempts > 1) AS repeat_users
+FROM f GROUP BY 1, 2
+"""

@@ -1,13 +1,15 @@
 import pytest
 
 from callscope import jobs
-from callscope.plans import calls, outbound, tickets
+from callscope.plans import calls, ivr, outbound, tickets
 from tests.compare import assert_same_rows
 
 CASES = [
     (jobs.weekly_handle_time_by_vehicle, calls.WEEKLY_HANDLE_TIME_BY_VEHICLE_SQL),
     (jobs.callback_retry_gap, outbound.CALLBACK_RETRY_GAP_SQL),
     (jobs.ticket_reopen_rate, tickets.TICKET_REOPEN_RATE_SQL),
+    (jobs.agent_handle_time, calls.AGENT_HANDLE_TIME_SQL),
+    (jobs.ivr_flow_by_city, ivr.IVR_FLOW_BY_CITY_SQL),
 ]
 
 
