@@ -473,3 +473,8 @@ def agent_handle_time(spark: SparkSession, path: str) -> DataFrame:
 def ivr_flow_by_city(spark: SparkSession, path: str) -> DataFrame:
     """Drop-IVR no-input, completion and repeat-caller shares per city and week."""
     return ivr.ivr_flow_by_city(_tables(spark, path))
+
+
+def callback_dial_sla(spark: SparkSession, path: str) -> DataFrame:
+    """Share of call-back requests first dialled within 15, 30 and 60 minutes per day and city."""
+    return outbound.callback_dial_sla(_tables(spark, path))

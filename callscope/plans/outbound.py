@@ -574,3 +574,35 @@ SELECT CASE WHEN gap < 5 THEN 'under 5 min' WHEN gap < 15 THEN '5-15 min' WHEN g
        (count(*) FILTER (WHERE system_disposition = 'CONNECTED'))::DOUBLE / count(*) AS connect_rate
 FROM r GROUP BY 1
 """
+
+
+# First-dial time limits of the call-back service level, in seconds (15, 30, 60 min).
+DIAL_SLA_LIMITS = ((900, "within_15m_share"), (1800, "within_30m_share"), (3600, "within_60m_share"))
+
+
+def callback_dial_sla(t: SupportTables, limits=DIAL_SLA_LIMITS) -> DataFrame:
+    """Service level of the call-backs per local request day and city over all
+    requests: eligible requests, those dialled at all, and the shares (0-1) first
+    dialled within each time limit.  Requests never dialled count in the total, so
+    the shares are of all eligible requests.  A request whose conversation shows two
+    cities counts in both, as in the turnaround reports."""
+    facts = outbound_attempt_facts(t, None, None).where(F.col("flag") == 1)
+    first_tat = F.when(F.col("call_rank") == 1, F.col("dialed_epoch_ts") - F.col("epoch_requested_time"))
+    per_request = facts.groupBy("id", "date", "city").agg(F.min(first_tat).alias("__tat"))
+    tat = F.col("__tat")
+    requests = F.count(F.lit(1))
+    return per_request.groupBy("date", "city").agg(
+        requests.alias("requests"), F.count("__tat").alias("dialled_requests"),
+        *[(F.count(F.when(tat <= limit, 1)) / requests).alias(name) for limit, name in limits])
+
+
+CALLBACK_DIAL_SLA_SQL = f"""
+WITH f AS ({_facts_sql('1900-01-01', '2100-01-01')}),
+r AS (SELECT id, date, city, min(CASE WHEN call_rank = 1 THEN dialed_epoch_ts - epoch_requested_time END) AS tat
+      FROM f WHERE flag = 1 GROUP BY 1, 2, 3)
+SELECT date, city, count(*) AS requests, count(tat) AS dialled_requests,
+       (count(*) FILTER (WHERE tat <= 900))::DOUBLE / count(*) AS within_15m_share,
+       (count(*) FILTER (WHERE tat <= 1800))::DOUBLE / count(*) AS within_30m_share,
+       (count(*) FILTER (WHERE tat <= 3600))::DOUBLE / count(*) AS within_60m_share
+FROM r GROUP BY 1, 2
+"""

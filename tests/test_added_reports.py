@@ -10,6 +10,7 @@ CASES = [
     (jobs.ticket_reopen_rate, tickets.TICKET_REOPEN_RATE_SQL),
     (jobs.agent_handle_time, calls.AGENT_HANDLE_TIME_SQL),
     (jobs.ivr_flow_by_city, ivr.IVR_FLOW_BY_CITY_SQL),
+    (jobs.callback_dial_sla, outbound.CALLBACK_DIAL_SLA_SQL),
 ]
 
 
