@@ -478,3 +478,8 @@ def ivr_flow_by_city(spark: SparkSession, path: str) -> DataFrame:
 def callback_dial_sla(spark: SparkSession, path: str) -> DataFrame:
     """Share of call-back requests first dialled within 15, 30 and 60 minutes per day and city."""
     return outbound.callback_dial_sla(_tables(spark, path))
+
+
+def agent_first_contact_resolution(spark: SparkSession, path: str) -> DataFrame:
+    """Per agent and week, conversations whose caller did not start another within 7 days."""
+    return calls.agent_first_contact_resolution(_tables(spark, path))

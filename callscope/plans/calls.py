@@ -17,7 +17,7 @@ from callscope.operators.rules import TWO_WHEELER_VEHICLE, vehicle_label
 from callscope.operators.rules import queue_stage_coarse as coarse_rule
 from callscope.operators.rules import queue_stage_fine as fine_rule
 from callscope.operators.sets import union_aligned
-from callscope.operators.windows import latest_per_key, rank_within, skew_safe_rank
+from callscope.operators.windows import dense_rank_non_null, latest_per_key, rank_within, skew_safe_rank
 from callscope.sources.tables import SupportTables
 
 DRIVER, CUSTOMER = 1, 2
@@ -570,3 +570,71 @@ SELECT CAST(date_trunc('week', CAST(created_at + INTERVAL 330 MINUTE AS DATE)) A
 FROM l WHERE user_id IS NOT NULL GROUP BY 1, 2
 """.format(aht=_SQL_AHT.format(
     ms="(sum(ms) // nullif(count(*) FILTER (WHERE system_disposition = 'CONNECTED'), 0))"))
+
+
+def agent_first_contact_resolution(t: SupportTables, days: int = 7) -> DataFrame:
+    """Per local week (of the leg) and agent: conversations the agent connected with,
+    those whose caller is known (the driver or customer of the IVR response), those
+    whose caller started another conversation within ``days`` days, and the share
+    resolved at first contact (no such repeat) among the known-caller ones.
+
+    A caller's next conversation is found without a per-caller window: the distinct
+    start times of each caller get a dense rank that spans several tasks for a busy
+    caller, and each start meets the start of the next rank by a join.
+    """
+    ct = F.col("caller_type")
+    caller = (F.when(ct == DRIVER, F.concat(F.lit("driver:"), F.col("driver_id").cast("string")))
+              .when(ct == CUSTOMER, F.concat(F.lit("customer:"), F.col("customer_id").cast("string"))))
+    starts = (t.caller_responses.where(F.col("customer_crt_id").isNotNull() & F.col("response_ts").isNotNull())
+              .select(F.col("customer_crt_id").alias("__conv"), caller.alias("__caller"), "response_ts")
+              .where(F.col("__caller").isNotNull())
+              .groupBy("__conv", "__caller").agg(F.min("response_ts").alias("__start")))
+    ranked = dense_rank_non_null(starts.select("__caller", "__start").distinct(), ["__caller"], "__start", "__r")
+    following = ranked.select(F.col("__caller").alias("__nc"), (F.col("__r") - 1).alias("__nr"),
+                              F.col("__start").alias("__next"))
+    repeats = (ranked.join(following, (F.col("__caller") == F.col("__nc")) & (F.col("__r") == F.col("__nr")), "left")
+               .select("__caller", "__start",
+                       F.coalesce(F.col("__next") <= F.timestamp_add("DAY", F.lit(days), F.col("__start")),
+                                  F.lit(False)).cast("int").alias("__repeat")))
+    per_conv = (starts.join(repeats, ["__caller", "__start"])
+                .groupBy("__conv").agg(F.max("__repeat").alias("__repeat")))
+    handled = (t.disposed_calls.select("user_id", "customerCRTId", "created_at", "system_disposition")
+               .unionByName(t.abandoned_calls.select("user_id", "customerCRTId", "created_at", "system_disposition"))
+               .where(F.col("user_id").isNotNull() & F.col("customerCRTId").isNotNull()
+                      & (F.col("system_disposition") == "CONNECTED"))
+               .select(week_start(local_date("created_at")).alias("week"), "user_id",
+                       F.col("customerCRTId").alias("__conv"))
+               .distinct())
+    rows = handled.join(per_conv, "__conv", "left")
+    known = F.count("__repeat")
+    repeated = F.count(F.when(F.col("__repeat") == 1, 1))
+    return rows.groupBy("week", "user_id").agg(
+        F.count(F.lit(1)).alias("conversations"), known.alias("known_caller_conversations"),
+        repeated.alias("repeat_conversations"),
+        (F.lit(1.0) - F.try_divide(repeated.cast("double"), known.cast("double"))).alias(
+            "first_contact_resolution_rate"))
+
+
+AGENT_FIRST_CONTACT_RESOLUTION_SQL = """
+WITH s AS (
+  SELECT customer_crt_id AS conv,
+         CASE WHEN caller_type = 1 THEN 'driver:' || CAST(driver_id AS VARCHAR)
+              WHEN caller_type = 2 THEN 'customer:' || CAST(customer_id AS VARCHAR) END AS caller,
+         min(response_ts) AS start
+  FROM caller_responses WHERE customer_crt_id IS NOT NULL AND response_ts IS NOT NULL
+  GROUP BY 1, 2 HAVING caller IS NOT NULL),
+c AS (
+  SELECT conv, max(CASE WHEN EXISTS (SELECT 1 FROM s s2 WHERE s2.caller = s.caller AND s2.start > s.start
+                                       AND s2.start <= s.start + INTERVAL 7 DAY) THEN 1 ELSE 0 END) AS rep
+  FROM s GROUP BY 1),
+h AS (
+  SELECT DISTINCT CAST(date_trunc('week', CAST(created_at + INTERVAL 330 MINUTE AS DATE)) AS DATE) AS week,
+         user_id, customerCRTId AS conv
+  FROM (SELECT user_id, customerCRTId, created_at, system_disposition FROM disposed_calls
+        UNION ALL SELECT user_id, customerCRTId, created_at, system_disposition FROM abandoned_calls)
+  WHERE user_id IS NOT NULL AND customerCRTId IS NOT NULL AND system_disposition = 'CONNECTED')
+SELECT week, user_id, count(*) AS conversations, count(rep) AS known_caller_conversations,
+       count(*) FILTER (WHERE rep = 1) AS repeat_conversations,
+       1.0 - (count(*) FILTER (WHERE rep = 1))::DOUBLE / nullif(count(rep), 0) AS first_contact_resolution_rate
+FROM h LEFT JOIN c USING (conv) GROUP BY 1, 2
+"""

@@ -11,6 +11,7 @@ CASES = [
     (jobs.agent_handle_time, calls.AGENT_HANDLE_TIME_SQL),
     (jobs.ivr_flow_by_city, ivr.IVR_FLOW_BY_CITY_SQL),
     (jobs.callback_dial_sla, outbound.CALLBACK_DIAL_SLA_SQL),
+    (jobs.agent_first_contact_resolution, calls.AGENT_FIRST_CONTACT_RESOLUTION_SQL),
 ]
 
 

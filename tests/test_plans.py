@@ -26,6 +26,7 @@ LAZY_REPORTS = [
     "repeat_callback_mobiles", "reference_integrity_report", "disposition_link_dedup",
     "approx_daily_distinct_conversations", "approx_distinct_phones_daily", "weekly_handle_time_by_vehicle",
     "callback_retry_gap", "ticket_reopen_rate", "agent_handle_time", "ivr_flow_by_city", "callback_dial_sla",
+    "agent_first_contact_resolution",
 ]
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
@@ -62,7 +63,8 @@ def test_scans_read_only_needed_columns(spark, sf_dir):
     assert schema and all("customer_id" not in line and "geo_region_id" not in line for line in schema)
 
 
-@pytest.mark.parametrize("name", ["call_sequence_per_order", "ivr_drop_detail", "outbound_attempt_facts"])
+@pytest.mark.parametrize("name", ["call_sequence_per_order", "ivr_drop_detail", "outbound_attempt_facts",
+                                  "agent_first_contact_resolution"])
 def test_ranks_are_range_partitioned_not_one_task_per_key(spark, sf_dir, name):
     plan = plan_text(getattr(jobs, name)(spark, sf_dir))
     assert "rangepartitioning" in plan
