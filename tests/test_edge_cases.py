@@ -249,3 +249,25 @@ def test_exclusion_keeps_driverless_and_unlisted_flagged_drivers(spark):
                test_driver_ids=[{"id": 6}, {"id": 6}])
     r = orders.weekly_contact_rate_excl_test(t, date(2024, 3, 25)).first()
     assert r.total_orders == 2
+
+
+def test_first_contact_repeat_uses_the_next_distinct_start_within_seven_days(spark):
+    base = utc(2024, 1, 8, 6, 0)  # a Monday, local 11:30
+    week = timedelta(days=7)
+    # Driver 1 is a hot caller: c1 and c2 start together (a tie is no repeat), c3 starts
+    # exactly seven days later (a repeat of both), c4 more than seven days after c3.
+    starts = {"c1": base, "c2": base, "c3": base + week, "c4": base + 2 * week + timedelta(seconds=1)}
+    responses = [{"id": i, "customer_crt_id": conv, "caller_type": 1, "driver_id": 1, "response_ts": ts}
+                 for i, (conv, ts) in enumerate(starts.items())]
+    # c5 has no known caller; a later response of c3 does not move its start.
+    responses += [{"id": 10, "customer_crt_id": "c5", "caller_type": 0, "response_ts": base},
+                  {"id": 11, "customer_crt_id": "c3", "caller_type": 1, "driver_id": 1,
+                   "response_ts": base + 3 * week}]
+    legs = [{"id": 20 + i, "customerCRTId": conv, "user_id": "a1", "created_at": base,
+             "system_disposition": "CONNECTED"} for i, conv in enumerate(["c1", "c2", "c3", "c4", "c5"])]
+    legs.append({"id": 30, "customerCRTId": "c4", "user_id": "a1", "created_at": base,
+                 "system_disposition": "CONNECTED"})
+    t = bundle(spark, caller_responses=responses, disposed_calls=legs)
+    r = calls.agent_first_contact_resolution(t).first()
+    assert (r.conversations, r.known_caller_conversations, r.repeat_conversations) == (5, 4, 2)
+    assert r.first_contact_resolution_rate == pytest.approx(0.5)
