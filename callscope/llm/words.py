@@ -19,6 +19,8 @@ CHUNK_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_FOLDED = np.arange(256, dtype=np.uint8)
+_FOLDED[ord("A"):ord("Z") + 1] += 32
 _BYTE_CODES = np.random.default_rng(20240101).integers(1, 2**64 - 1, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _powers = {}
@@ -89,8 +91,11 @@ def buffer_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array) -> Words:
+def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
+    """Words of every text; ``fold_case`` lower-cases A-Z."""
     data, offsets = buffer_of(texts)
+    if fold_case:
+        data = _FOLDED[data]
     inside = ~_SPACE[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
@@ -114,6 +119,15 @@ def window_hashes(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.
     return _range_hashes(hashes, at, at + size), at
 
 
+def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and text of every run of ``size`` words; a shorter text is one shingle."""
+    hashes, counts = words.hashes(), words.counts()
+    found, at = window_hashes(hashes, words.first, size)
+    short = np.flatnonzero((counts > 0) & (counts < size))
+    whole = _range_hashes(hashes, words.first[short], words.first[short + 1])
+    return np.concatenate([found, whole]), np.concatenate([np.searchsorted(words.first, at, "right") - 1, short])
+
+
 def text_slices(batch: pa.RecordBatch, column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows holding at most ``limit`` bytes of text, or one row."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
