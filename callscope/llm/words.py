@@ -119,6 +119,17 @@ def window_hashes(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.
     return _range_hashes(hashes, at, at + size), at
 
 
+def line_hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and text of every line (ended by a newline or the text's end) that has a word."""
+    breaks = np.flatnonzero(words.data == 0x0A)
+    starts = np.unique(np.concatenate([words.offsets[:-1], breaks + 1]))
+    ends = np.append(starts[1:], len(words.data))
+    ends[np.isin(ends, breaks + 1)] -= 1
+    filled = np.searchsorted(words.starts, ends) > np.searchsorted(words.starts, starts)
+    starts, ends = starts[filled], ends[filled]
+    return _range_hashes(_BYTE_CODES[words.data], starts, ends), np.searchsorted(words.offsets, starts, "right") - 1
+
+
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash and text of every run of ``size`` words; a shorter text is one shingle."""
     hashes, counts = words.hashes(), words.counts()
