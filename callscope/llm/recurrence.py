@@ -25,26 +25,36 @@ from callscope.session import fresh_scratch_path
 CHUNK_TEXT = 1 << 19
 RANGE_TEXT = 32 << 20
 
-CHUNK_SCHEMA = "chunk long, doc_ids array<long>, texts array<string>, bytes long"
+CHUNK_SCHEMA = "chunk long, packed binary, bytes long"
 WindowHashes = Callable[[pa.Array], np.ndarray]
 
 
+def pack_rows(rows: pa.RecordBatch) -> bytes:
+    """Rows as one compressed Arrow stream, a third of the size of their text."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack_rows(packed: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
+
+
 def pack_texts(docs: DataFrame) -> DataFrame:
     """(doc_id, text) rows packed into a stored table of chunks; null texts are empty."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in text_slices(batch, "text", CHUNK_TEXT):
-                ids, texts = part.column("doc_id"), part.column("text").fill_null("")
-                ends = pa.array([0, len(part)], pa.int32())
+                part = part.set_column(1, "text", part.column("text").fill_null(""))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([number]), pa.ListArray.from_arrays(ends, ids), pa.ListArray.from_arrays(ends, texts),
-                     pa.array([part.column("text").nbytes])], ["chunk", "doc_ids", "texts", "bytes"])
+                    [pa.array([number]), pa.array([pack_rows(part)]), pa.array([part.nbytes])], ["chunk", "packed", "bytes"])
                 number += 1
 
     path = fresh_scratch_path(docs.sparkSession, "text-chunks")
     (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pack, CHUNK_SCHEMA)
-     .write.option("compression", "zstd").parquet(path))
+     .write.option("compression", "none").parquet(path))
     return docs.sparkSession.read.schema(CHUNK_SCHEMA).parquet(path)
 
 
@@ -86,7 +96,7 @@ def with_recurrence(chunks: DataFrame, hashes: WindowHashes,
         edges = np.array([i * width for i in range(1, ranges)], np.uint64)
         for batch in batches:
             for row in range(len(batch)):
-                ordered = np.unique(hashes(batch.column("texts")[row].values))
+                ordered = np.unique(hashes(unpack_rows(batch.column("packed")[row]).column("text")))
                 parts = [(i, x) for i, x in enumerate(np.split(ordered, np.searchsorted(ordered, edges))) if len(x)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([i for i, _ in parts], pa.int32()),
@@ -101,9 +111,10 @@ def with_recurrence(chunks: DataFrame, hashes: WindowHashes,
     def join(left: pa.Table, right: pa.Table) -> pa.Table:
         answers = sorted(zip(right.column("part").to_pylist(), right.column("counts").to_pylist()))
         holders = np.frombuffer(b"".join(x for _, x in answers), np.uint8)
-        return finish(left.column("doc_ids")[0].values, left.column("texts")[0].values, holders)
+        rows = unpack_rows(left.column("packed")[0])
+        return finish(rows.column("doc_id"), rows.column("text"), holders)
 
-    answers = (chunks.select("chunk", "texts").mapInArrow(send, "part int, chunk long, packed binary")
+    answers = (chunks.select("chunk", "packed").mapInArrow(send, "part int, chunk long, packed binary")
                .groupBy("part").applyInArrow(count, "part int, chunk long, counts binary"))
-    return (chunks.select("chunk", "doc_ids", "texts").groupBy("chunk")
+    return (chunks.select("chunk", "packed").groupBy("chunk")
             .cogroup(answers.groupBy("chunk")).applyInArrow(join, schema))

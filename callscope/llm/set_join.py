@@ -52,10 +52,11 @@ def small_set_limit(percent: int) -> int:
 
 
 def shared_shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per row: doc_id, n (distinct shingles), set_key (equal for equal sets), shared.
+    """Per row: doc_id, n (distinct shingles), set_key (equal for equal sets), shared, spread.
 
     ``shared`` holds the hashes of shingles that other documents hold too, rarest first,
-    and is null where they are too few for any link.
+    and is null where they are too few for any link.  ``spread`` is the mean number of
+    holders of a shingle, highest for the text that a group of copies has in common.
     """
     def hashes(texts: pa.Array) -> np.ndarray:
         return shingles(split_words(texts, fold_case=True), size)[0]
@@ -70,6 +71,7 @@ def shared_shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
         owner, place = np.divmod(entries, max(len(distinct), 1))
         common = (holders[order] > 1) | (np.bincount(place, minlength=len(distinct)) > 1)
         first = np.searchsorted(owner, np.arange(len(texts) + 1))
+        spread = np.bincount(owner, holders[order][place], len(texts)) / np.maximum(np.diff(first), 1)
         ranked, keys, shared = distinct[order], [], []
         for start, stop in zip(first[:-1].tolist(), first[1:].tolist()):
             own = ranked[place[start:stop]]
@@ -77,13 +79,14 @@ def shared_shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
             own = own[common[place[start:stop]]]
             shared.append(own.tobytes() if len(own) and 100 * len(own) >= percent * (stop - start) else None)
         return pa.table({"doc_id": ids, "n": pa.array(np.diff(first), pa.int64()),
-                         "set_key": pa.array(keys, pa.binary()), "shared": pa.array(shared, pa.binary())})
+                         "set_key": pa.array(keys, pa.binary()), "shared": pa.array(shared, pa.binary()), "spread": spread})
 
-    return with_recurrence(pack_texts(docs), hashes, finish, "doc_id long, n long, set_key binary, shared binary")
+    return with_recurrence(pack_texts(docs), hashes, finish,
+                           "doc_id long, n long, set_key binary, shared binary, spread double")
 
 
 def _keys(sets: DataFrame, percent: int) -> DataFrame:
-    """(key, id, n, s, exact): subsets of small sets (exact) and list entries of large ones."""
+    """(key, id, n, s, spread, exact): subsets of small sets (exact) and list entries of large ones."""
     limit = small_set_limit(percent)
 
     def subsets(n: int, own: np.ndarray) -> Iterator[np.ndarray]:
@@ -115,29 +118,25 @@ def _keys(sets: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(keys).view(np.int64)), batch.column("id").take(at), batch.column("n").take(at),
                  pa.array(np.array([len(x) // 8 for x in batch.column("shared").to_pylist()])).take(at),
-                 pa.array(np.concatenate(exact))], ["key", "id", "n", "s", "exact"])
+                 batch.column("spread").take(at), pa.array(np.concatenate(exact))], ["key", "id", "n", "s", "spread", "exact"])
 
-    return sets.select("id", "n", "shared").mapInArrow(emit, "key long, id long, n long, s long, exact boolean")
+    return sets.select("id", "n", "shared", "spread").mapInArrow(
+        emit, "key long, id long, n long, s long, spread double, exact boolean")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The (a, b) pairs whose sets overlap enough."""
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b, common, linked) for distinct pairs of set ids."""
+    def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for n, m, x, y in zip(*(batch.column(c).to_pylist() for c in ("na", "nb", "xa", "xb"))):
-                common = len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
-                keep.append(100 * common >= percent * (n + m - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            common = [len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
+                      for x, y in zip(batch.column("xa").to_pylist(), batch.column("xb").to_pylist())]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("a", "b", "na", "nb")), pa.array(common, pa.int64())],
+                                             ["a", "b", "na", "nb", "common"])
 
     side = lambda k: sets.select(F.col("id").alias(k), F.col("n").alias(f"n{k}"), F.col("shared").alias(f"x{k}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(verify, "a long, b long")
-
-
-def _may_link(x: str, y: str, percent: int) -> F.Column:
-    """Whether sizes and shared shingles leave room for a link."""
-    most = F.least(f"{x}.s", f"{y}.s")
-    return 100 * most >= percent * (F.col(f"{x}.n") + F.col(f"{y}.n") - most)
+    return (pairs.distinct().join(side("a"), "a").join(side("b"), "b")
+            .mapInArrow(overlap, "a long, b long, na long, nb long, common long")
+            .select("a", "b", "common", F.expr(f"100 * common >= {percent} * (na + nb - common)").alias("linked")))
 
 
 def link_similar_sets(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -154,7 +153,8 @@ def link_similar_sets(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     rows = materialize(shared_shingle_sets(docs, size, percent), f"{root}/rows")
     kept = rows.where("shared is not null")
     sets = materialize(kept.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"),
-                                                   F.first("shared").alias("shared"))
+                                                   F.first("shared").alias("shared"),
+                                                   F.max("spread").alias("spread"))
                        .withColumn("id", F.monotonically_increasing_id()), f"{root}/sets")
     keys = materialize(_keys(sets, percent), f"{root}/keys")
 
@@ -165,19 +165,23 @@ def link_similar_sets(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     sure = subsets.join(groups, "key").where("id != b").select(F.col("id").alias("a"), "b")
 
     entries = keys.where("not exact")
-    typical = (entries.groupBy("key").agg(F.min(F.struct(F.expr("n - s").alias("own"), "id", "n", "s")).alias("p"),
+    typical = (entries.groupBy("key").agg(F.max(F.struct("spread", "id")).alias("p"),
                                           F.count("*").alias("members"))
-               .where("members > 1").select("key", "p.id", "p.n", "p.s"))
-    stars = (entries.alias("x").join(typical.alias("y"), "key")
-             .select("key", F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.n"), F.col("x.s"),
-                     _may_link("x", "y", percent).alias("near")))
-    tried = materialize(_linked(stars.where("near and a != b").select("a", "b").distinct(), sets, percent), f"{root}/stars")
-    apart = (stars.where("a != b").join(tried.withColumn("hit", F.lit(True)), ["a", "b"], "left")
-             .where("hit is null").select("key", F.col("a").alias("id"), "n", "s"))
-    others = (apart.alias("x").join(entries.alias("y"), "key").where(F.col("x.id") != F.col("y.id"))
-              .where(_may_link("x", "y", percent))
-              .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
-    links = materialize(sure.union(tried).union(_linked(others, sets, percent)).distinct(), f"{root}/links")
+               .where("members > 1").select("key", "p.id"))
+    stars = entries.alias("x").join(typical.alias("y"), "key").select(
+        F.col("x.id").alias("a"), F.col("y.id").alias("b"), "x.n", "x.s")
+    tried = materialize(_compared(stars.where("a != b").select("a", "b"), sets, percent), f"{root}/stars")
+    # Lists with the same typical member are one group from here on, so that no pair comes twice.
+    members = (stars.select("a", "b", "n", "s").distinct().join(tried, ["a", "b"], "left")
+               .select("a", "b", "n", "s", F.coalesce("common", "s").alias("common"), F.expr("a = b or linked").alias("near")))
+    # Two members have in common at most what both share with the typical one, and of the
+    # rest no more than the smaller rest.
+    most = F.expr("least(x.common, y.common) + least(x.s - x.common, y.s - y.common)")
+    others = (members.where("not near").alias("x").join(members.alias("y"), "b").where(F.col("x.a") != F.col("y.a"))
+              .where(100 * most >= percent * (F.col("x.n") + F.col("y.n") - most))
+              .select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")))
+    links = materialize(sure.union(tried.union(_compared(others, sets, percent)).where("linked").select("a", "b")).distinct(),
+                        f"{root}/links")
 
     grouped = connected_components(links.union(links.select("b", "b")).toDF("id", "hub"), "id", "hub")
     smallest = (sets.join(grouped, "id").groupBy("component").agg(F.min("doc_id").alias("component_id")))
