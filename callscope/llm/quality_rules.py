@@ -35,15 +35,15 @@ COMMON_WORDS = """
     el los las que y en un una por con no se su para es al lo como más del sus
 """.split()
 
-_CLASSES = np.full(256, 6, np.uint8)  # control characters
-_CLASSES[[0x20, *range(0x09, 0x0E)]] = 0
-_CLASSES[0x21:0x7F] = 5
-_CLASSES[list(PUNCTUATION)] = 4
-_CLASSES[ord("0"):ord("9") + 1] = 3
-_CLASSES[ord("A"):ord("Z") + 1] = 2
-_CLASSES[ord("a"):ord("z") + 1] = 1
-_CLASSES[0xC0:] = 1  # the first byte of a letter outside ASCII, mostly
-_CLASSES[0x80:0xC0] = 7  # its other bytes, which don't count
+CHARACTER_CLASSES = np.full(256, 6, np.uint8)  # control characters
+CHARACTER_CLASSES[[0x20, *range(0x09, 0x0E)]] = 0
+CHARACTER_CLASSES[0x21:0x7F] = 5
+CHARACTER_CLASSES[list(PUNCTUATION)] = 4
+CHARACTER_CLASSES[ord("0"):ord("9") + 1] = 3
+CHARACTER_CLASSES[ord("A"):ord("Z") + 1] = 2
+CHARACTER_CLASSES[ord("a"):ord("z") + 1] = 1
+CHARACTER_CLASSES[0xC0:] = 1  # the first byte of a letter outside ASCII, mostly
+CHARACTER_CLASSES[0x80:0xC0] = 7  # its other bytes, which don't count
 N_CLASSES = 7
 _common = sorted(set(COMMON_WORDS))
 _common_hashes = split_words(pa.array(_common)).hashes()
@@ -57,8 +57,8 @@ def _per_text(owner: np.ndarray, texts: int) -> np.ndarray:
     return np.bincount(owner, minlength=texts)
 
 
-def repeated_words(words: Words, size: int) -> np.ndarray:
-    """Per text, the words inside windows of ``size`` words that it holds twice or more."""
+def repeats(words: Words, size: int) -> np.ndarray:
+    """Whether each word is inside a window of ``size`` words that its text holds twice or more."""
     found, at = window_hashes(words.hashes(), words.first, size)
     owner = words.owner()
     _, which, times = np.unique(mix(found + owner[at].astype(np.uint64)), return_inverse=True, return_counts=True)
@@ -66,13 +66,13 @@ def repeated_words(words: Words, size: int) -> np.ndarray:
     cover = np.zeros(len(owner) + size + 1, np.int64)
     cover[again] += 1
     cover[again + size] -= 1
-    return _per_text(owner[np.cumsum(cover)[:len(owner)] > 0], len(words.first) - 1)
+    return np.cumsum(cover)[:len(owner)] > 0
 
 
 def base_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     words, n = split_words(texts), len(texts)
     owner = np.repeat(np.arange(n), np.diff(words.offsets))
-    inside = (_CLASSES[words.data] != 0) & (_CLASSES[words.data] != 7)
+    inside = (CHARACTER_CLASSES[words.data] != 0) & (CHARACTER_CLASSES[words.data] != 7)
     lines, line_owner = line_hashes(words)
     distinct = np.unique(np.stack([line_owner.astype(np.uint64), lines]), axis=1)[0] if len(lines) else lines
     return {
@@ -80,20 +80,25 @@ def base_counts(texts: pa.Array) -> dict[str, np.ndarray]:
         "word_chars": _per_text(owner[inside], n),
         "n_symbols": _per_text(owner[np.isin(words.data, list(SYMBOLS))], n),
         "n_dup_lines": _per_text(line_owner, n) - _per_text(distinct.astype(np.int64), n),
-        "n_repeat_words": repeated_words(words, REPEAT_WINDOW),
+        "n_repeat_words": _per_text(words.owner()[repeats(words, REPEAT_WINDOW)], n),
     }
 
 
+def common_word_places(hashes: np.ndarray) -> np.ndarray:
+    """Place of each word among the common ones, or the last bin."""
+    place = np.searchsorted(_common_hashes, hashes, sorter=_common_order)
+    place = _common_order[np.minimum(place, len(_common) - 1)]
+    place[_common_hashes[place] != hashes] = N_COMMON - 1
+    return place
+
+
 def histograms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Shares of the character classes and of the common words (and all others) in each text."""
     words, n = split_words(texts, fold_case=True), len(texts)
     raw = split_words(texts).data
     owner = np.repeat(np.arange(n), np.diff(words.offsets))
-    chars = np.bincount(owner * 8 + _CLASSES[raw], minlength=8 * n).reshape(n, 8)[:, :N_CLASSES]
-    hashes = words.hashes()
-    place = np.searchsorted(_common_hashes, hashes, sorter=_common_order)
-    place = _common_order[np.minimum(place, len(_common) - 1)]
-    place[_common_hashes[place] != hashes] = N_COMMON - 1
+    chars = np.bincount(owner * 8 + CHARACTER_CLASSES[raw], minlength=8 * n).reshape(n, 8)[:, :N_CLASSES]
+    place = common_word_places(words.hashes())
     common = np.bincount(words.owner() * N_COMMON + place, minlength=N_COMMON * n).reshape(n, N_COMMON)
     return tuple(x / np.maximum(x.sum(axis=1, keepdims=True), 1) for x in (chars, common))
 
