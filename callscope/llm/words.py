@@ -21,6 +21,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _FOLDED = np.arange(256, dtype=np.uint8)
 _FOLDED[ord("A"):ord("Z") + 1] += 32
+_BARE = _FOLDED.copy()
+_BARE[[c for c in range(0x21, 0x7F) if not chr(c).isalnum()]] = 0x20
 _BYTE_CODES = np.random.default_rng(20240101).integers(1, 2**64 - 1, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _powers = {}
@@ -91,11 +93,11 @@ def buffer_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
-    """Words of every text; ``fold_case`` lower-cases A-Z."""
+def split_words(texts: pa.Array, fold_case: bool = False, bare: bool = False) -> Words:
+    """Words of every text; ``fold_case`` lower-cases A-Z, ``bare`` also drops ASCII punctuation."""
     data, offsets = buffer_of(texts)
-    if fold_case:
-        data = _FOLDED[data]
+    if fold_case or bare:
+        data = (_BARE if bare else _FOLDED)[data]
     inside = ~_SPACE[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
