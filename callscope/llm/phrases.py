@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from callscope.llm.recurrence import pack_texts, with_recurrence
 from callscope.llm.words import split_words, window_hashes
+from callscope.session import fresh_scratch_path
 
 WINDOW_WORDS = 35
 
@@ -79,7 +80,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
         return pa.table({"doc_id": ids, "n_words": pa.array(words.counts(), pa.int64()),
                          "n_removed": pa.array(removed, pa.int64()), "kept": pa.array(kept, pa.string())})
 
-    return with_recurrence(pack_texts(docs), hashes, finish, "doc_id long, n_words long, n_removed long, kept string")
+    chunks = pack_texts(docs, fresh_scratch_path(docs.sparkSession, "text-chunks"))
+    return with_recurrence(chunks, hashes, finish, "doc_id long, n_words long, n_removed long, kept string")
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

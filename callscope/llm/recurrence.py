@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscope.llm.words import text_slices
-from callscope.session import fresh_scratch_path
 
 #: Bytes of text in a chunk, and of all texts for each hash range.
 CHUNK_TEXT = 1 << 19
@@ -41,8 +40,8 @@ def unpack_rows(packed: pa.Scalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
 
 
-def pack_texts(docs: DataFrame) -> DataFrame:
-    """(doc_id, text) rows packed into a stored table of chunks; null texts are empty."""
+def pack_texts(docs: DataFrame, path: str) -> DataFrame:
+    """(doc_id, text) rows packed into a table of chunks at ``path``; null texts are empty."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
@@ -52,7 +51,6 @@ def pack_texts(docs: DataFrame) -> DataFrame:
                     [pa.array([number]), pa.array([pack_rows(part)]), pa.array([part.nbytes])], ["chunk", "packed", "bytes"])
                 number += 1
 
-    path = fresh_scratch_path(docs.sparkSession, "text-chunks")
     (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pack, CHUNK_SCHEMA)
      .write.option("compression", "none").parquet(path))
     return docs.sparkSession.read.schema(CHUNK_SCHEMA).parquet(path)

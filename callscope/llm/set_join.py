@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from callscope.llm.recurrence import pack_texts, with_recurrence
 from callscope.llm.words import mix, shingles, split_words
 from callscope.operators.graph import connected_components
-from callscope.session import fresh_scratch_path, materialize
+from callscope.session import fresh_scratch_path, materialize, remove_own_folder
 
 
 def least_overlap(a: int, b: int, percent: int) -> int:
@@ -51,7 +51,7 @@ def small_set_limit(percent: int) -> int:
         n += 1
 
 
-def shared_shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
+def shared_shingle_sets(chunks: DataFrame, size: int, percent: int) -> DataFrame:
     """Per row: doc_id, n (distinct shingles), set_key (equal for equal sets), shared, spread.
 
     ``shared`` holds the hashes of shingles that other documents hold too, rarest first,
@@ -81,7 +81,7 @@ def shared_shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
         return pa.table({"doc_id": ids, "n": pa.array(np.diff(first), pa.int64()),
                          "set_key": pa.array(keys, pa.binary()), "shared": pa.array(shared, pa.binary()), "spread": spread})
 
-    return with_recurrence(pack_texts(docs), hashes, finish,
+    return with_recurrence(chunks, hashes, finish,
                            "doc_id long, n long, set_key binary, shared binary, spread double")
 
 
@@ -150,7 +150,8 @@ def link_similar_sets(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     """
     spark = docs.sparkSession
     root = fresh_scratch_path(spark, "set-join")
-    rows = materialize(shared_shingle_sets(docs, size, percent), f"{root}/rows")
+    rows = materialize(shared_shingle_sets(pack_texts(docs, f"{root}/texts"), size, percent), f"{root}/rows")
+    remove_own_folder(spark, f"{root}/texts")
     kept = rows.where("shared is not null")
     sets = materialize(kept.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"),
                                                    F.first("shared").alias("shared"),
