@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from callscope.llm.words import Words, line_hashes, mix, split_words, text_slices, window_hashes
+from callscope.session import fresh_scratch_path, materialize
 
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
@@ -144,7 +145,7 @@ def _measure(texts: pa.Array, references: pa.Array) -> pa.Array:
         counts = base_counts(own)
         shares = histograms(own)
         known = [i for i, n in enumerate(counts["n_words"]) if n >= MIN_HISTOGRAM_WORDS and part.column("reference")[i].is_valid]
-        against = np.array([part.column("reference")[i].values.to_numpy() for i in known]).reshape(len(known), -1)
+        against = np.array([part.column("reference")[i].values.to_numpy() for i in known]).reshape(len(known), N_CLASSES + N_COMMON)
         for name, share, reference in zip(("char_distance", "word_distance"), shares, (against[:, :N_CLASSES], against[:, N_CLASSES:])):
             counts[name] = np.full(len(own), np.nan)
             if known:
@@ -165,7 +166,9 @@ def judge_texts(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
                        F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("")).alias("lang"))
-    judged = (rows.join(language_references(rows), "lang", "left")
+    # Stored first, so that its size is known and a small table goes to the texts, not they to it.
+    references = materialize(language_references(rows), fresh_scratch_path(docs.sparkSession, "language-references"))
+    judged = (rows.join(references, "lang", "left")
               .select("row", _measure("text", "reference").alias("measures")))
     failed: Column = F.expr(f"measures.n_words < {MIN_WORDS} or "
                             f"100 * measures.n_repeat_words > {MAX_REPEAT_PERCENT} * measures.n_words")
