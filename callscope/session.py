@@ -62,8 +62,15 @@ def fresh_scratch_path(spark: SparkSession, name: str) -> str:
 
 def materialize(df, path: str):
     """Write ``df`` as Parquet at ``path`` and read it back: the plan is computed once
-    and later steps start from the stored table, not from its lineage."""
-    df.write.mode("overwrite").parquet(path)
+    and later steps start from the stored table, not from its lineage.  Shuffle files of
+    the write go as soon as it is done."""
+    conf, clean = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(clean, "false")
+    conf.set(clean, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        conf.set(clean, before)
     return df.sparkSession.read.parquet(path)
 
 
