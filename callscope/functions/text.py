@@ -52,9 +52,11 @@ def ratio(num: str | Column, den: str | Column) -> Column:
 
 def rounded_ratio(num: str | Column, den: str | Column, scale: int = 1, digits: int = 2,
                   precision: int = 10) -> Column:
-    """``round(scale * num / den, digits)`` in exact decimals, half up; NULL on zero."""
-    exact = F.try_divide(col(num).cast("decimal(38,0)") * F.lit(scale), col(den).cast("decimal(38,0)"))
-    return F.round(exact, digits).cast(f"decimal({precision},{digits})")
+    """``round(scale * num / den, digits)`` of whole numbers that aren't negative, half up;
+    NULL on zero.  It is rounded once, as a whole number of the last digit's units."""
+    n, d = col(num).cast("long"), F.nullif(col(den).cast("long"), F.lit(0))
+    units = F.call_function("div", n * F.lit(2 * scale * 10**digits) + d, d * F.lit(2))
+    return (units.cast("decimal(20,0)") / F.lit(10**digits)).cast(f"decimal({precision},{digits})")
 
 
 def handle_time_seconds(total_ms: str | Column, calls: str | Column) -> Column:

@@ -70,8 +70,11 @@ def monday_of(day: date) -> date:
 
 
 def epoch_micros(ts: str | Column) -> Column:
-    """Microseconds since 1970-01-01 of a ``timestamp_ntz`` read as UTC."""
-    return F.timestamp_diff("MICROSECOND", ntz_literal(_EPOCH), col(ts))
+    """Microseconds since 1970-01-01 of a ``timestamp_ntz`` read as UTC, from its calendar
+    fields: a difference of timestamps would follow the session's daylight saving time."""
+    c = col(ts)
+    minutes = (F.unix_date(F.to_date(c)).cast("long") * 24 + F.hour(c)) * 60 + F.minute(c)
+    return minutes * F.lit(60_000_000) + (F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("long")
 
 
 def epoch_seconds_rounded(ts: str | Column) -> Column:

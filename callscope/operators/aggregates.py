@@ -38,16 +38,6 @@ def conditional_distinct_counts(df: DataFrame, keys: Sequence[str], entity: str
     ])
 
 
-def distinct_count(df: DataFrame, keys: Sequence[str], entity: str | Column, name: str) -> DataFrame:
-    return conditional_distinct_counts(df, keys, entity, {name: None})
-
-
-def groups_having(df: DataFrame, keys: Sequence[str], aggregate: Column, condition) -> DataFrame:
-    """Groups whose aggregate passes ``condition`` (a function of the aggregate column)."""
-    agg = df.groupBy(*keys).agg(aggregate.alias("__agg"))
-    return agg.where(condition(F.col("__agg"))).drop("__agg")
-
-
 PERCENTILE_LABELS = (
     # Labels of the percentile rows, as the call-back report names them (the last one
     # is spelled differently on purpose).

@@ -16,24 +16,28 @@ its round tables when it is done.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscope.session import fresh_scratch_path, materialize, remove_own_folder
 
 
-def connected_components(membership: DataFrame, member: str = "member", key: str = "key",
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(membership: DataFrame, member: str = "member", key: str = "key") -> DataFrame:
     """(member, component) with component = smallest member of the member's component.
 
     ``membership`` holds (member, key) rows; NULLs are ignored.  The result is a
-    stored table under the checkpoint folder.  Raises when the labels have not
-    settled after ``max_rounds`` rounds.
+    stored table under the checkpoint folder.  Members whose keys nobody shares are
+    components of their own and take part in no round.
     """
     spark = membership.sparkSession
     root = fresh_scratch_path(spark, "components")
     pairs = (membership.select(F.col(member).alias("member"), F.col(key).alias("key"))
              .where(F.col("member").isNotNull() & F.col("key").isNotNull()).distinct())
+    shared = pairs.groupBy("key").count().where("count > 1").select("key")
+    alone = pairs.select("member").distinct()
+    pairs = pairs.join(shared, "key", "left_semi")
     # Dense 64-bit ids, stored once so they are stable: labels are then longs, which
     # hash-aggregate, where a minimum over strings would sort every round.
     members = materialize(pairs.select("member").distinct().withColumn("m", F.monotonically_increasing_id()),
@@ -42,8 +46,7 @@ def connected_components(membership: DataFrame, member: str = "member", key: str
                        f"{root}/keys")
     m = materialize(pairs.join(members, "member").join(keys, "key").select("m", "k"), f"{root}/membership")
     labels = members.select("m", F.col("m").alias("label"))
-    round_no = 0
-    for round_no in range(max_rounds):
+    for round_no in count():
         key_label = m.join(labels, "m").groupBy("k").agg(F.min("label").alias("kl"))
         via_keys = m.join(key_label, "k").groupBy("m").agg(F.min("kl").alias("kl"))
         stepped = labels.join(via_keys, "m").select(
@@ -56,11 +59,11 @@ def connected_components(membership: DataFrame, member: str = "member", key: str
         labels = shortcut.select("m", "label")
         if shortcut.where(F.col("label") != F.col("old")).isEmpty():
             break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     named = labels.join(members, "m")
     smallest = named.groupBy("label").agg(F.min("member").alias("component"))
-    result = materialize(named.join(smallest, "label").select(F.col("member").alias(member), "component"),
+    linked = named.join(smallest, "label").select("member", "component")
+    result = materialize(alone.join(linked, "member", "left")
+                         .select(F.col("member").alias(member), F.coalesce("component", "member").alias("component")),
                          f"{root}/components")
     for step in ["members", "keys", "membership", *[f"round-{i}" for i in range(round_no + 1)]]:
         remove_own_folder(spark, f"{root}/{step}")

@@ -1,13 +1,10 @@
 """Join operators.
 
-Spark picks the physical join from runtime sizes (AQE); only fixed-size lookups are
-hinted for broadcast.  Key sets are always joined, never collected to the driver.
+Spark picks the physical join from runtime sizes (AQE).  Key sets are always joined, never collected to the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +15,6 @@ def key_set(df: DataFrame, column: str | Column, name: str = "key") -> DataFrame
     return df.select(c.alias(name)).where(F.col(name).isNotNull()).distinct()
 
 
-def semi_join(df: DataFrame, keys: DataFrame, on: str, key: str = "key") -> DataFrame:
-    """Rows of ``df`` whose ``on`` value is among ``keys[key]`` (``IN (subquery)``)."""
-    return df.join(keys, df[on] == keys[key], "left_semi")
-
-
 def anti_join(df: DataFrame, keys: DataFrame, on: str, key: str = "key") -> DataFrame:
     """Rows of ``df`` whose ``on`` value is not among the keys; NULL ``on`` rows stay."""
     return df.join(keys, df[on] == keys[key], "left_anti")
@@ -33,14 +25,3 @@ def with_membership(df: DataFrame, keys: DataFrame, on: str, flag: str, key: str
     marked = keys.select(F.col(key).alias("__member_key"), F.lit(True).alias(flag))
     return (df.join(marked, df[on] == marked["__member_key"], "left")
             .drop("__member_key").fillna({flag: False}))
-
-
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` where NULL matches NULL (for joining aggregates back together)."""
-    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
-                     *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        eq = left[k].eqNullSafe(r[f"__r_{k}"])
-        cond = eq if cond is None else cond & eq
-    return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])

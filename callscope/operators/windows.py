@@ -64,11 +64,10 @@ def skew_safe_rank(df: DataFrame, keys: Sequence[str], value: str, name: str, de
     last, without holding any group in one task.
 
     Ranks depend only on the distinct values of a group and how often each occurs,
-    so rows are first reduced to (keys, value, count).  Those are range-partitioned
-    on (keys, value): a group with many values spans several partitions, and equal
-    values never straddle two.  Each partition ranks its values locally; adding the
-    rows (or values) of the same group in earlier partitions gives the global rank,
-    which is joined back to the rows on (keys, value).
+    so rows are first reduced to (keys, value, count).  These are ranked within
+    buckets that follow the order of the values, such as the day of a time; adding
+    the rows (or values) of the group's earlier buckets gives the rank, which is
+    joined back to the rows on (keys, value).
     """
     ranked = _value_ranks(df, keys, value, name, dense)
     cond = df[value].eqNullSafe(ranked["__v"])
@@ -77,25 +76,30 @@ def skew_safe_rank(df: DataFrame, keys: Sequence[str], value: str, name: str, de
     return df.join(ranked, cond, "left").drop("__v", *[f"__k_{k}" for k in keys])
 
 
+def _ordered_bucket(kind: str, value: Column) -> Column:
+    """A coarser value that never decreases where ``value`` grows."""
+    if kind.startswith("timestamp"):
+        return F.to_date(value)
+    return F.left(value, F.lit(6)) if kind == "string" else F.floor(value / F.lit(1 << 20))
+
+
 def _value_ranks(df: DataFrame, keys: Sequence[str], value: str, name: str, dense: bool) -> DataFrame:
     """One row per distinct (keys, value): the keys as ``__k_<key>``, the value as
     ``__v`` and its rank as ``name``."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted = (df.groupBy(*keys, F.col(value).alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
-               .withColumn("__null", F.col("__v").isNull().cast("int")))
-    staged = (counted.repartitionByRange(parts, *keys, "__null", "__v")
-              .withColumn("__pid", F.spark_partition_id())
-              .withColumn("__w", (F.lit(1) if dense else F.col("__n")).cast("long")))
-    before = (Window.partitionBy(*keys, "__pid").orderBy("__null", "__v")
+               .withColumn("__bucket", _ordered_bucket(dict(df.dtypes)[value], F.col("__v")))
+               .withColumn("__w", (F.lit(1) if dense else F.col("__n")).cast("long")))
+    before = (Window.partitionBy(*keys, "__bucket").orderBy(F.asc_nulls_last("__v"))
               .rowsBetween(Window.unboundedPreceding, -1))
-    local = staged.withColumn("__local", F.coalesce(F.sum("__w").over(before), F.lit(0)))
-    sizes = local.groupBy(*keys, "__pid").agg(F.sum("__w").alias("__size"))
-    earlier = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    local = counted.withColumn("__local", F.coalesce(F.sum("__w").over(before), F.lit(0)))
+    sizes = counted.groupBy(*keys, "__bucket").agg(F.sum("__w").alias("__size"))
+    earlier = (Window.partitionBy(*keys).orderBy(F.asc_nulls_last("__bucket"))
+               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = (sizes.withColumn("__offset", F.coalesce(F.sum("__size").over(earlier), F.lit(0)))
-               .select(*[F.col(k).alias(f"__o_{k}") for k in keys], F.col("__pid").alias("__o_pid"), "__offset"))
-    same_part = F.col("__pid") == F.col("__o_pid")
+               .select(*[F.col(k).alias(f"__o_{k}") for k in keys], F.col("__bucket").alias("__o_bucket"), "__offset"))
+    same_bucket = F.col("__bucket").eqNullSafe(F.col("__o_bucket"))
     for k in keys:
-        same_part = same_part & F.col(k).eqNullSafe(F.col(f"__o_{k}"))
-    return (local.join(offsets, same_part)
+        same_bucket = same_bucket & F.col(k).eqNullSafe(F.col(f"__o_{k}"))
+    return (local.join(offsets, same_bucket)
             .select(*[F.col(k).alias(f"__k_{k}") for k in keys], "__v",
                     (F.col("__local") + F.col("__offset") + 1).cast("int").alias(name)))

@@ -45,7 +45,7 @@ def abandoned_driver_flow(t: SupportTables, ivr_word: str, extra: tuple[str, ...
     ).select(F.col("customer_crt_id").alias("__conv"), "order_id", "ivr")
     orders = t.spot_orders.where(F.col("geo_region_id").isNotNull()).select(
         F.col("id").alias("__oid"), "geo_region_id")
-    regions = t.lookup("geo_regions").select(F.col("id").alias("__rid"), F.col("name").alias("region_name"))
+    regions = t.geo_regions.select(F.col("id").alias("__rid"), F.col("name").alias("region_name"))
     legs = t.abandoned_calls.select("customerCRTId", "call_id", "call_list_id", "dtmf_inputs", *extra)
     rows = (legs.join(responses, F.col("customerCRTId") == F.col("__conv"))
             .join(orders, F.col("order_id") == F.col("__oid"))

@@ -20,16 +20,14 @@ from callscope.functions.timeframes import local_date
 from callscope.operators.rules import is_escalated
 from callscope.plans.outbound import outbound_attempt_facts
 from callscope.plans.tickets import COMMENT_KEY
+from callscope.session import fresh_scratch_path, materialize
 from callscope.sources.tables import SupportTables
 
 
 def _categorical(columns: list[str]) -> tuple[list, list[str]]:
-    stages, outputs = [], []
-    for c in columns:
-        stages.append(StringIndexer(inputCol=f"{c}__s", outputCol=f"{c}__i", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"{c}__i", outputCol=f"{c}__v", handleInvalid="keep"))
-        outputs.append(f"{c}__v")
-    return stages, outputs
+    indexes, vectors = [f"{c}__i" for c in columns], [f"{c}__v" for c in columns]
+    return [StringIndexer(inputCols=[f"{c}__s" for c in columns], outputCols=indexes, handleInvalid="keep"),
+            OneHotEncoder(inputCols=indexes, outputCols=vectors, handleInvalid="keep")], vectors
 
 
 def _as_text(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -61,7 +59,7 @@ def escalation_training_rows(t: SupportTables) -> DataFrame:
 def escalation_pipeline(features: int = 1 << 12, reg: float = 0.3) -> Pipeline:
     cat_stages, cat_vectors = _categorical(ESCALATION_CATEGORIES)
     return Pipeline(stages=[
-        RegexTokenizer(inputCol="comment", outputCol="comment_words", pattern=r"\W+", minTokenLength=2),
+        RegexTokenizer(inputCol="comment", outputCol="comment_words", pattern=r"[^\p{L}\p{M}\p{N}]+", minTokenLength=1),
         HashingTF(inputCol="comment_words", outputCol="comment_tf", numFeatures=features),
         HashingTF(inputCol="issues", outputCol="issue_tf", numFeatures=1 << 12),
         *cat_stages,
@@ -90,27 +88,29 @@ def daily_city_conversations(t: SupportTables) -> DataFrame:
             .agg(F.count_distinct("customer_crt_id").alias("conversations")))
 
 
-def call_volume_forecast(t: SupportTables, horizon_days: int = 14, weeks: int = 4,
+def call_volume_forecast(t: SupportTables, horizon_days: int = 14, half_life_weeks: int = 4,
                          history: DataFrame | None = None) -> DataFrame:
     """Daily conversations per city for the ``horizon_days`` after the last day of
-    history: the average of the same weekday over the last ``weeks`` weeks (days
-    with no calls count as 0), with the spread of those weeks as a band."""
-    daily = daily_city_conversations(t) if history is None else history
-    last = daily.select(F.max("local_date")).scalar()
-    first = F.date_sub(last, 7 * weeks - 1)
-    recent = daily.where(F.col("local_date") >= first).withColumn("weekday", F.weekday("local_date"))
-    profile = recent.groupBy("city", "weekday").agg(
-        (F.sum("conversations") / F.lit(weeks)).alias("forecast_conversations"),
-        F.sum(F.col("conversations") * F.col("conversations")).alias("__sq"))
-    variance = (F.col("__sq") / F.lit(weeks)) - F.col("forecast_conversations") * F.col("forecast_conversations")
-    profile = profile.withColumn("spread", F.sqrt(F.greatest(variance, F.lit(0.0))))
-    horizon = (daily.sparkSession.range(1, horizon_days + 1)
-               .select(F.date_add(last, F.col("id").cast("int")).alias("forecast_date"))
-               .withColumn("weekday", F.weekday("forecast_date")))
-    return (horizon.join(profile, "weekday")
-            .select("city", "forecast_date", "forecast_conversations",
-                    F.greatest(F.col("forecast_conversations") - F.col("spread"), F.lit(0.0)).alias("lower"),
-                    (F.col("forecast_conversations") + F.col("spread")).alias("upper")))
+    history: the weighted average of the same weekday over the whole history (days
+    with no calls count as 0), in which a week counts half as much as the one
+    ``half_life_weeks`` after it, with the weighted spread as a band."""
+    daily = (daily_city_conversations(t) if history is None else history).where(F.col("local_date").isNotNull())
+    span = daily.agg(F.min("local_date").alias("first"), F.max("local_date").alias("last"))
+    weight = F.pow(F.lit(0.5), F.datediff("last", "day") / F.lit(7.0 * half_life_weeks))
+    days = span.select("last", F.explode(F.sequence("first", "last")).alias("day")).select("day", weight.alias("w"))
+    weekdays = days.groupBy(F.weekday("day").alias("weekday")).agg(F.sum("w").alias("total"))
+    calls = (daily.join(days, F.col("local_date") == F.col("day")).groupBy("city", F.weekday("day").alias("weekday"))
+             .agg(F.sum(F.col("w") * F.col("conversations")).alias("sum"),
+                  F.sum(F.col("w") * F.col("conversations") * F.col("conversations")).alias("squares")))
+    horizon = (span.select(F.explode(F.expr(f"sequence(date_add(last, 1), date_add(last, {horizon_days}))")).alias("forecast_date"))
+               .withColumn("weekday", F.weekday("forecast_date")).join(weekdays, "weekday", "left"))
+    cities = daily.select("city").distinct().withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
+    rows = (cities.join(horizon, "weekday").alias("h")
+            .join(calls.alias("c"), F.col("h.city").eqNullSafe(F.col("c.city")) & (F.col("h.weekday") == F.col("c.weekday")), "left"))
+    mean = F.coalesce(F.col("sum") / F.col("total"), F.lit(0.0))
+    spread = F.sqrt(F.greatest(F.coalesce(F.col("squares") / F.col("total"), F.lit(0.0)) - mean * mean, F.lit(0.0)))
+    return rows.select("h.city", "forecast_date", mean.alias("forecast_conversations"),
+                       F.greatest(mean - spread, F.lit(0.0)).alias("lower"), (mean + spread).alias("upper"))
 
 
 CONNECT_FEATURES = ["hour", "city", "vicinity", "vehicle_name", "call_rank"]
@@ -126,19 +126,21 @@ def connect_training_rows(t: SupportTables) -> DataFrame:
 
 
 def callback_connect_model(t: SupportTables, holdout_days: int = 14) -> DataFrame:
-    """Chance that a call-back dial connects, per hour, city, stage, vehicle and dial
-    number, from a model fitted on earlier dials; with the observed rate of the
-    later dials it is scored on."""
-    rows = connect_training_rows(t)
-    train, score = _time_split(rows, "dialed_time_ist", holdout_days)
-    cat_stages, cat_vectors = _categorical(CONNECT_FEATURES)
-    model = Pipeline(stages=[*cat_stages, VectorAssembler(inputCols=cat_vectors, outputCol="features"),
+    """Chance that a call-back dial connects, for every hour, city, stage, vehicle and
+    dial number ever dialled, from a model fitted on the dials before the last
+    ``holdout_days``; with the observed rate of all dials and of those later ones."""
+    rows = materialize(connect_training_rows(t), fresh_scratch_path(t.spark, "connect-dials"))
+    train, later = _time_split(rows, "dialed_time_ist", holdout_days)
+    stages, vectors = _categorical(CONNECT_FEATURES)
+    model = Pipeline(stages=[*stages, VectorAssembler(inputCols=vectors, outputCol="features"),
                              LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
                                                 regParam=0.01)]).fit(train)
-    scored = model.transform(score).withColumn("p", vector_to_array("probability")[1])
+    marked = train.withColumn("later", F.lit(False)).union(later.withColumn("later", F.lit(True)))
+    scored = model.transform(marked).withColumn("p", vector_to_array("probability")[1])
     return scored.groupBy(*CONNECT_FEATURES).agg(
         F.count(F.lit(1)).alias("dials"), F.avg("label").alias("observed_connect_rate"),
-        F.avg("p").alias("connect_probability"))
+        F.avg("p").alias("connect_probability"), F.count(F.when(F.col("later"), 1)).alias("later_dials"),
+        F.avg(F.when(F.col("later"), F.col("label"))).alias("later_connect_rate"))
 
 
 __all__ = ["escalation_classifier", "call_volume_forecast", "callback_connect_model", "daily_city_conversations",

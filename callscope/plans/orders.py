@@ -66,7 +66,7 @@ GROUP BY 1
 def daily_region_order_counts(t: SupportTables, as_of: date, days: int = 5) -> DataFrame:
     """The daily order counts per region; orders of unknown or missing regions drop out."""
     start, end = trailing_days(as_of, days)
-    regions = t.lookup("geo_regions").select(F.col("id").alias("region_key"), F.col("name").alias("region_name"))
+    regions = t.geo_regions.select(F.col("id").alias("region_key"), F.col("name").alias("region_name"))
     orders = (eligible_orders(t.spot_orders, start, end, drop_deleted=True)
               .join(regions, F.col("geo_region_id") == F.col("region_key"))
               .withColumn("pickup_date", epoch_local_date("pickup_time")))
@@ -141,7 +141,7 @@ def driverless_orders(t: SupportTables, as_of: date, weeks: int = 1,
     start, end = previous_weeks(as_of, weeks)
     orders = _with_outcome(eligible_orders(t.spot_orders, start, end).where(F.col("driver_id").isNull()),
                            platform_reasons)
-    reasons = t.lookup("cancel_reasons").select(F.col("id").alias("reason_id"), F.col("name").alias("reason_name"))
+    reasons = t.cancel_reasons.select(F.col("id").alias("reason_id"), F.col("name").alias("reason_name"))
     calls = t.caller_responses.select(F.col("order_id").alias("call_order_id")).where(F.col("call_order_id").isNotNull())
     non_platform = F.col("cancel_reason_id") == F.col("reason_id")
     non_platform = non_platform & ~F.col("reason_id").isin(*platform_reasons)
@@ -207,6 +207,7 @@ def _calls_per_order(calls: DataFrame) -> DataFrame:
 
 
 def _contact_rates(orders: DataFrame, calls: DataFrame, platform_reasons: Sequence[int]) -> DataFrame:
+    calls = calls.join(key_set(orders, "id", "__oid"), F.col("order_id") == F.col("__oid"), "left_semi")
     per_order = _calls_per_order(calls).withColumnRenamed("order_id", "__order")
     enriched = (_with_outcome(orders, platform_reasons).select("id", "order_week", "outcome")
                 .join(per_order, F.col("id") == F.col("__order"), "left")
@@ -294,8 +295,9 @@ WEEKLY_CONTACT_RATE_EXCL_TEST_SQL = WEEKLY_CONTACT_RATE_SQL_TEMPLATE.format(
 def weekly_contact_rate_by_region(t: SupportTables, start: date, end: date) -> DataFrame:
     """Per local week and region: eligible orders and the share with any call and
     with a non-IVR call.  Unknown regions form one group with a NULL id and name."""
-    regions = t.lookup("geo_regions").select(F.col("id").alias("region_key"), F.col("name").alias("region_name"))
-    calls = t.caller_responses.where(F.col("order_id").isNotNull())
+    regions = t.geo_regions.select(F.col("id").alias("region_key"), F.col("name").alias("region_name"))
+    wanted = key_set(eligible_orders(t.spot_orders, start, end), "id", "__oid")
+    calls = t.caller_responses.join(wanted, F.col("order_id") == F.col("__oid"), "left_semi")
     per_order = conditional_distinct_counts(calls, ["order_id"], "customer_crt_id", {
         "n": None, "m": F.col("ivr") == "none"}).withColumnRenamed("order_id", "__order")
     orders = (eligible_orders(t.spot_orders, start, end)
@@ -339,7 +341,7 @@ def calls_per_cancelled_order(t: SupportTables, as_of: date, weeks: int = 4) ->
     """Per cancel reason and local week: cancelled orders that had a call, the newest
     call legs of their conversations, and legs per order (2 places, half up)."""
     start, end = previous_weeks(as_of, weeks)
-    reasons = t.lookup("cancel_reasons").select(F.col("id").alias("reason_key"), F.col("name").alias("reason_name"))
+    reasons = t.cancel_reasons.select(F.col("id").alias("reason_key"), F.col("name").alias("reason_name"))
     orders = (eligible_orders(t.spot_orders, start, end, statuses=(CANCELLED,))
               .withColumn("order_week", week_start(epoch_local_date("pickup_time")))
               .join(reasons, F.col("cancel_reason_id") == F.col("reason_key"), "left")
@@ -391,7 +393,7 @@ def cancelled_order_call_rate_by_region(t: SupportTables,
                                         platform_reasons: Sequence[int] = PLATFORM_CANCEL_REASONS) -> DataFrame:
     """Per local week, region and attribution: cancelled orders and the share that
     had at least one IVR response."""
-    regions = t.lookup("geo_regions").select(F.col("id").alias("region_key"), F.col("name").alias("region_name"))
+    regions = t.geo_regions.select(F.col("id").alias("region_key"), F.col("name").alias("region_name"))
     called = key_set(t.caller_responses, "order_id")
     orders = _with_outcome(eligible_orders(t.spot_orders, statuses=(CANCELLED,)), platform_reasons)
     orders = with_membership(orders, called, "id", "has_call")

@@ -28,6 +28,7 @@ from callscope.operators.rules import (ATTEMPTED_DISPOSITIONS, EXCLUDED_REQUEST_
                                        order_link_label, order_status_label, request_stage, vehicle_label)
 from callscope.operators.sets import union_aligned
 from callscope.operators.windows import dense_rank_non_null
+from callscope.session import fresh_scratch_path, materialize, path_exists
 from callscope.sources.tables import SupportTables
 
 CALLBACK_CAMPAIGN = 38
@@ -150,18 +151,21 @@ def outbound_call_context(t: SupportTables, start: date | None, as_of: date | No
     context rows (one per distinct combination, e.g. per abandoned leg's keys)."""
     requests = outbound_requests(t, start, as_of) if requests is None else requests
     sources = key_set(requests, "source_id", "__src")
-    calls = t.caller_responses.join(sources, F.col("customer_crt_id") == F.col("__src"), "left_semi")
+    calls = (t.caller_responses.join(sources, F.col("customer_crt_id") == F.col("__src"), "left_semi")
+             .select("customer_crt_id", "order_id", "driver_id", "queue_name", "caller_type", "ivr",
+                     map_value("caller_info", "user_city").alias("city"),
+                     map_value("caller_info", "channel").alias("channel")).distinct())
     orders = t.spot_orders.select(F.col("id").alias("__oid"), F.col("vehicle_id").alias("order_vehicle"),
                                   F.col("status").alias("order_status_code"), F.col("order_id").alias("crn"))
-    keys = t.abandoned_calls.select(F.col("customerCRTId").alias("__ac"), "dtmf_inputs")
+    # Only the distinct keys of the window's conversations meet the responses.
+    keys = (t.abandoned_calls.join(sources, F.col("customerCRTId") == F.col("__src"), "left_semi")
+            .select(F.col("customerCRTId").alias("__ac"), "dtmf_inputs").distinct())
     drivers = t.drivers.select(F.col("id").alias("__did"), F.col("vehicle_id").alias("driver_vehicle"))
     rows = (calls.join(orders, F.col("order_id") == F.col("__oid"), "left")
             .join(keys, F.col("customer_crt_id") == F.col("__ac"), "left")
             .join(drivers, F.col("driver_id") == F.col("__did"), "left")
             .select(F.col("customer_crt_id").alias("source_id"), "order_id", "driver_id", "queue_name", "caller_type",
-                    "ivr", map_value("caller_info", "user_city").alias("city"),
-                    map_value("caller_info", "channel").alias("channel"), "order_vehicle", "order_status_code",
-                    "dtmf_inputs", "driver_vehicle", "crn")
+                    "ivr", "city", "channel", "order_vehicle", "order_status_code", "dtmf_inputs", "driver_vehicle", "crn")
             .distinct())
     vehicle = (F.when(F.col("order_id").isNull() & (F.col("caller_type") == DRIVER), F.col("driver_vehicle"))
                .otherwise(F.col("order_vehicle")))
@@ -468,27 +472,32 @@ def approx_first_dial_tat_percentiles(t: SupportTables, accuracy: int = 10_000)
 # Daily load --------------------------------------------------------------------------
 
 FUNNEL_TABLE, TURNAROUND_TABLE, PERCENTILE_TABLE = "outbound_funnel", "outbound_turnaround", "outbound_percentiles"
+LOADS_TABLE = "outbound_loads"  # a row per finished run: the newest date that all tables then hold
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def next_start(spark: SparkSession, funnel_path: str, default_start: date) -> date:
-    """The day after the newest date already loaded into the funnel table, or
-    ``default_start`` when the table is empty or missing."""
-    if not _table_exists(spark, funnel_path):
+def next_start(spark: SparkSession, root: str, default_start: date) -> date:
+    """The day after the newest date that a finished run left in the tables under
+    ``root``, or ``default_start`` when there is none."""
+    loads = f"{root}/{LOADS_TABLE}"
+    if not path_exists(spark, loads):
         return default_start
-    newest = spark.read.parquet(funnel_path).agg(F.max("date")).first()[0]
+    newest = spark.read.schema("newest date").parquet(loads).agg(F.max("newest")).first()[0]
     return default_start if newest is None else newest + timedelta(days=1)
 
 
-def _replace_dates(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(path))
+def _replace_dates(df: DataFrame, path: str, start: date, as_of: date) -> DataFrame:
+    """Put the rows of local ``[start, as_of)`` in the place of those at ``path``, and
+    return the whole table.  Dates that have no rows any more are emptied."""
+    spark = df.sparkSession
+    rows = materialize(df, fresh_scratch_path(spark, "daily-load"))
+    table = spark.read.schema(df.schema)
+    if path_exists(spark, path):
+        old = table.parquet(path).where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(as_of)))
+        gone = old.select("date").distinct().join(rows.select("date").distinct(), "date", "left_anti")
+        for day in gone.collect():  # at most one row a day
+            rows.drop("date").limit(0).write.mode("overwrite").parquet(f"{path}/date={day.date}")
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path))
+    return table.parquet(path).select(df.columns)
 
 
 def outbound_daily_load(t: SupportTables, target_root: str, as_of: date, start: date | None = None,
@@ -496,27 +505,22 @@ def outbound_daily_load(t: SupportTables, target_root: str, as_of: date, start:
     """Build the attempt facts once and write the funnel, turnaround and percentile
     tables under ``target_root``, each partitioned by local date.
 
-    Rerunning a date replaces that date's partitions (dynamic partition overwrite);
-    other dates are untouched.  Each write commits its partitions only when the whole
-    write succeeds, so a failed write leaves the previous partitions in place.
-    Without ``start`` the run resumes on the day after the newest loaded date.
+    A run replaces its dates in every table and leaves other dates alone.  Each write
+    commits its partitions only when the whole write succeeds.  After all three, the run
+    records how far the tables reach; without ``start`` the next run resumes there, so
+    one that failed in between is done again in full.
     Returns the funnel rows of the run's dates, read back from the table.
     """
     spark = t.spark
     root = target_root.rstrip("/")
-    paths = {name: f"{root}/{name}" for name in (FUNNEL_TABLE, TURNAROUND_TABLE, PERCENTILE_TABLE)}
     if start is None:
-        start = next_start(spark, paths[FUNNEL_TABLE], default_start)
-    facts = outbound_attempt_facts(t, start, as_of).checkpoint()
-    outputs = {FUNNEL_TABLE: funnel_from_facts(facts), TURNAROUND_TABLE: turnaround_from_facts(facts),
-               PERCENTILE_TABLE: connect_percentiles_from_facts(facts)}
-    columns = {}
-    for name, df in outputs.items():
-        columns[name] = df.columns
-        _replace_dates(df, paths[name])
-    funnel = spark.read.parquet(paths[FUNNEL_TABLE])
-    in_run = (F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(as_of))
-    return funnel.where(in_run).select(*columns[FUNNEL_TABLE])
+        start = next_start(spark, root, default_start)
+    facts = materialize(outbound_attempt_facts(t, start, as_of), fresh_scratch_path(spark, "attempt-facts"))
+    funnel = _replace_dates(funnel_from_facts(facts), f"{root}/{FUNNEL_TABLE}", start, as_of)
+    _replace_dates(turnaround_from_facts(facts), f"{root}/{TURNAROUND_TABLE}", start, as_of)
+    _replace_dates(connect_percentiles_from_facts(facts), f"{root}/{PERCENTILE_TABLE}", start, as_of)
+    funnel.agg(F.max("date").alias("newest")).write.mode("append").parquet(f"{root}/{LOADS_TABLE}")
+    return funnel.where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(as_of)))
 
 
 def repeat_callback_mobiles(t: SupportTables) -> DataFrame:

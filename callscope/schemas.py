@@ -48,6 +48,3 @@ SCHEMAS: dict[str, T.StructType] = {
         ("order_stage_v2", _S), ("issue_v2", _S), ("actions_taken_v2", _S),
         ("raised_by", _S), ("geo_region_name", _S), ("crn", _S)),
 }
-
-# Lookups whose size does not grow with the data; they are safe to broadcast.
-FIXED_LOOKUPS = frozenset({"geo_regions", "cancel_reasons"})

@@ -6,8 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
-from callscope.schemas import FIXED_LOOKUPS, SCHEMAS
+from callscope.schemas import SCHEMAS
 
 
 def scan_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -23,6 +24,14 @@ def scan_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     return reader.load(f"{path.rstrip('/')}/{name}.{fmt}")
 
 
+def with_maps(df: DataFrame, name: str) -> DataFrame:
+    """Read attribute columns that came as JSON text, as databases return them, into maps."""
+    texts = dict(df.dtypes)
+    maps = {f.name: F.from_json(f.name, f.dataType) for f in SCHEMAS[name].fields
+            if isinstance(f.dataType, MapType) and texts.get(f.name) == "string"} if name in SCHEMAS else {}
+    return df.withColumns(maps) if maps else df
+
+
 class SupportTables:
     """Lazily loaded input tables, one attribute per table name.
 
@@ -35,7 +44,7 @@ class SupportTables:
         self.spark = spark
         self.path = path
         self.fmt = fmt
-        self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._frames: dict[str, DataFrame] = {name: with_maps(df, name) for name, df in (frames or {}).items()}
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> "SupportTables":
@@ -48,12 +57,6 @@ class SupportTables:
             self._frames[name] = scan_table(self.spark, self.path, name, self.fmt)
         return self._frames[name]
 
-    def lookup(self, name: str) -> DataFrame:
-        """A fixed-size lookup table, marked for broadcast (its size never grows)."""
-        if name not in FIXED_LOOKUPS:
-            raise ValueError(f"{name} is not a fixed-size lookup")
-        return F.broadcast(self.table(name))
-
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

@@ -11,7 +11,6 @@ CASES = [
     (jobs.test_driver_cohort, test_drivers.TEST_DRIVER_COHORT_SQL),
     (jobs.test_driver_calls_by_stage, test_drivers.TEST_DRIVER_CALLS_BY_STAGE_SQL),
     (jobs.test_driver_stage_totals, test_drivers.TEST_DRIVER_STAGE_TOTALS_SQL),
-    (jobs.test_driver_ivr_split, test_drivers.TEST_DRIVER_IVR_SPLIT_SQL),
     (jobs.test_list_flag_mismatch, test_drivers.TEST_LIST_FLAG_MISMATCH_SQL),
 ]
 

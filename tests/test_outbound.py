@@ -78,7 +78,7 @@ def test_daily_load_replaces_its_dates(spark, sf_dir, duck, tmp_path):
     assert_same_rows(turnaround.select(*outbound.turnaround_from_facts(
         outbound.outbound_attempt_facts(t, date(2024, 3, 1), date(2024, 3, 25))).columns), duck,
         outbound.OUTBOUND_TURNAROUND_SQL)
-    assert outbound.next_start(spark, f"{target}/{outbound.FUNNEL_TABLE}", date(2024, 3, 1)) == date(2024, 3, 25)
+    assert outbound.next_start(spark, target, date(2024, 3, 1)) == date(2024, 3, 25)
     resumed = outbound.outbound_daily_load(t, target, date(2024, 3, 27))
     dates = {r.date for r in resumed.collect()}
     assert dates <= {date(2024, 3, 25), date(2024, 3, 26)}

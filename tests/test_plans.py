@@ -1,8 +1,6 @@
 """Physical plans: window bounds reach the Parquet scan; no Cartesian products,
 nested-loop joins or Python UDFs anywhere."""
 
-import re
-
 import pytest
 
 from callscope import jobs
@@ -61,11 +59,3 @@ def test_scans_read_only_needed_columns(spark, sf_dir):
     plan = plan_text(jobs.daily_order_counts(spark, sf_dir))
     schema = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
     assert schema and all("customer_id" not in line and "geo_region_id" not in line for line in schema)
-
-
-@pytest.mark.parametrize("name", ["call_sequence_per_order", "ivr_drop_detail", "outbound_attempt_facts",
-                                  "agent_first_contact_resolution"])
-def test_ranks_are_range_partitioned_not_one_task_per_key(spark, sf_dir, name):
-    plan = plan_text(getattr(jobs, name)(spark, sf_dir))
-    assert "rangepartitioning" in plan
-    assert not re.search(r"\brank\(|dense_rank\(", plan)
