@@ -11,7 +11,8 @@ from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callscope.plans import calls, identity, ivr, models, orders, outbound, quality, sketches, test_drivers, tickets
+from callscope.plans import (calls, identity, ivr, models, orders, outbound, quality, sketches, staffing,
+                             test_drivers, tickets)
 from callscope.session import fresh_scratch_path
 from callscope.streaming import jobs as streams
 from callscope.sources.tables import SupportTables
@@ -483,3 +484,18 @@ def callback_dial_sla(spark: SparkSession, path: str) -> DataFrame:
 def agent_first_contact_resolution(spark: SparkSession, path: str) -> DataFrame:
     """Per agent and week, conversations whose caller did not start another within 7 days."""
     return calls.agent_first_contact_resolution(_tables(spark, path))
+
+
+def reorder_after_contact(spark: SparkSession, path: str) -> DataFrame:
+    """Share of orders followed by another within thirty days, with and without a call."""
+    return orders.reorder_after_contact(_tables(spark, path), AS_OF)
+
+
+def agent_occupancy(spark: SparkSession, path: str) -> DataFrame:
+    """Logged-in, busy and idle time per agent and week."""
+    return staffing.agent_occupancy(_tables(spark, path))
+
+
+def peak_concurrent_calls(spark: SparkSession, path: str) -> DataFrame:
+    """Most calls in progress at once in each local hour."""
+    return staffing.peak_concurrent_calls(_tables(spark, path))

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from callscope.functions.text import map_value, ratio, rounded_ratio
 from callscope.functions.timeframes import (epoch_in_local_days, epoch_local_date, local_midnight_epoch,
-                                            previous_weeks, trailing_days, week_start)
+                                            month_start, previous_weeks, trailing_days, week_start)
 from callscope.operators.aggregates import conditional_distinct_counts
 from callscope.operators.joins import anti_join, key_set, with_membership
 from callscope.operators.rules import (OUTCOME_COMPLETED, PLATFORM_CANCEL_REASONS, TWO_WHEELER_VEHICLE,
                                        order_outcome)
-from callscope.operators.windows import latest_per_key
+from callscope.operators.windows import dense_rank_non_null, latest_per_key
 from callscope.sources.tables import SupportTables
 
 COMPLETED, CANCELLED = 4, 5
@@ -422,3 +422,45 @@ SELECT order_week, geo_region_id, region_name, outcome,
 FROM o GROUP BY 1, 2, 3, 4
 """
 
+
+def reorder_after_contact(t: SupportTables, as_of: date, days: int = 30,
+                          platform_reasons: Sequence[int] = PLATFORM_CANCEL_REASONS) -> DataFrame:
+    """Per local month, outcome and whether the order had a call: orders that had
+    ``days`` days to be followed before ``as_of``, and the share whose customer ordered
+    again within that time.
+
+    A customer's next order is found by the rank of its time, so a busy customer is
+    never held in one task.
+    """
+    eligible = _with_outcome(eligible_orders(t.spot_orders), platform_reasons).where(
+        F.col("customer_id").isNotNull() & F.col("pickup_time").isNotNull())
+    times = dense_rank_non_null(eligible.select("customer_id", "pickup_time").distinct(), ["customer_id"], "pickup_time", "place")
+    following = times.select("customer_id", (F.col("place") - 1).alias("place"), F.col("pickup_time").alias("next_time"))
+    reordered = (times.join(following, ["customer_id", "place"], "left")
+                 .select("customer_id", "pickup_time", F.coalesce(F.col("next_time") - F.col("pickup_time") <= days * 86_400, F.lit(False))
+                         .alias("reordered")))
+    counted = eligible.where(F.col("pickup_time") < local_midnight_epoch(as_of - timedelta(days=days)))
+    rows = with_membership(counted, key_set(t.caller_responses, "order_id"), "id", "contacted").join(
+        reordered, ["customer_id", "pickup_time"])
+    again = F.count(F.when(F.col("reordered"), 1))
+    return rows.groupBy(month_start(epoch_local_date("pickup_time")).alias("month"), "outcome", "contacted").agg(
+        F.count(F.lit(1)).alias("orders"), again.alias("reordered_orders"), (again / F.count(F.lit(1))).alias("reorder_rate"))
+
+
+REORDER_AFTER_CONTACT_SQL = """
+WITH o AS (
+  SELECT *, CASE WHEN status = 5 AND cancel_reason_id IS NOT NULL AND cancel_reason_id NOT IN (68, 70, 79, 80)
+                   THEN 'cancelled without attribution platform'
+                 WHEN status = 5 THEN 'cancelled with attribution platform' ELSE 'completed' END AS outcome
+  FROM spot_orders
+  WHERE order_type = 0 AND status IN (4, 5) AND customer_id IS NOT NULL AND pickup_time IS NOT NULL),
+c AS (
+  SELECT o.*, id IN (SELECT order_id FROM caller_responses WHERE order_id IS NOT NULL) AS contacted,
+         EXISTS (SELECT 1 FROM o n WHERE n.customer_id = o.customer_id AND n.pickup_time > o.pickup_time
+                 AND n.pickup_time <= o.pickup_time + 2592000) AS reordered
+  FROM o WHERE pickup_time + 19800 < epoch(TIMESTAMP '2024-02-24 00:00:00'))
+SELECT CAST(date_trunc('month', DATE '1970-01-01' + CAST((pickup_time + 19800) // 86400 AS INTEGER)) AS DATE) AS month,
+       outcome, contacted, count(*) AS orders, count(*) FILTER (WHERE reordered) AS reordered_orders,
+       (count(*) FILTER (WHERE reordered))::DOUBLE / count(*) AS reorder_rate
+FROM c GROUP BY 1, 2, 3
+"""

@@ -212,10 +212,10 @@ FACT_COLUMNS = ("id", "mobile", "status", "date", "hour", "vicinity", "epoch_req
                 "flag", "attempted", "call_rank", "connected_attempts")
 
 
-def outbound_attempt_facts(t: SupportTables, start: date | None, as_of: date | None) -> DataFrame:
+def outbound_attempt_facts(t: SupportTables, start: date | None, as_of: date | None, ranked: bool = True) -> DataFrame:
     """One row per request, link, leg and context row; requests with no match keep
     one row.  Adds eligibility (``flag``), ``attempted``, the dense dial rank within
-    the request and the rank of connected dials."""
+    the request and the rank of connected dials; both are NULL unless ``ranked``."""
     requests = outbound_requests(t, start, as_of)
     window_links = _window_links(t, requests)
     links = window_links.select(F.col("outbound_request_log_id").alias("__req"), "disposition_id")
@@ -229,7 +229,8 @@ def outbound_attempt_facts(t: SupportTables, start: date | None, as_of: date | N
     # The rank depends only on the request's distinct dial times (a request has a
     # handful of linked legs), so it is taken over those before the context rows
     # multiply the dials, and joined back.
-    dials = dense_rank_non_null(dials, ["id"], "dialed_time_ist", "call_rank")
+    dials = (dense_rank_non_null(dials, ["id"], "dialed_time_ist", "call_rank") if ranked
+             else dials.withColumn("call_rank", F.lit(None).cast("int")))
     facts = dials.join(context, F.col("source_id") == F.col("__src"), "left")
     disposition = F.col("system_disposition")
     status = F.col("status")
@@ -433,15 +434,17 @@ def _percentiles_sql(facts_sql: str) -> str:
 OUTBOUND_CONNECT_PERCENTILES_SQL = _percentiles_sql(OUTBOUND_ATTEMPT_FACTS_SQL)
 
 
-def first_dial_values(turnaround: DataFrame) -> DataFrame:
-    """One first-dial turnaround per request, local date and city (the smallest)."""
-    return (turnaround.groupBy("id", "date", "city").agg(F.min("first_dialed_tat").alias("tat"))
+def first_dial_values(t: SupportTables, start: date | None, as_of: date | None) -> DataFrame:
+    """Seconds to the first dial per eligible request, local date and city.  The first
+    dial is the earliest, so no dial is ranked."""
+    facts = _keyed(outbound_attempt_facts(t, start, as_of, ranked=False).where(F.col("flag") == 1), "id", "hour")
+    return (facts.groupBy("id", "date", "city").agg(F.min(F.col("dialed_epoch_ts") - F.col("epoch_requested_time")).alias("tat"))
             .where(F.col("tat").isNotNull()))
 
 
 def outbound_tat_by_city_daily(t: SupportTables, start: date | None, as_of: date | None) -> DataFrame:
     """Daily median and 90th percentile of first-dial turnaround per city."""
-    values = first_dial_values(outbound_turnaround(t, start, as_of))
+    values = first_dial_values(t, start, as_of)
     agg = values.groupBy("date", "city").agg(
         F.count(F.lit(1)).alias("requests"), F.percentile(F.col("tat"), F.lit([0.5, 0.9])).alias("__q"))
     return agg.select("date", "city", "requests", F.col("__q")[0].alias("p50_first_dial_tat"),
@@ -461,7 +464,7 @@ def approx_first_dial_tat_percentiles(t: SupportTables, accuracy: int = 10_000)
     """Approximate 50th, 90th and 99th percentile of first-dial turnaround per local day
     and city over all requests; each is an actual value with rank error below
     ``1 / accuracy``.  ``requests`` is exact."""
-    values = first_dial_values(outbound_turnaround(t, None, None))
+    values = first_dial_values(t, None, None)
     agg = values.groupBy("date", "city").agg(
         F.count(F.lit(1)).alias("requests"),
         F.percentile_approx("tat", [0.5, 0.9, 0.99], accuracy).alias("__q"))
@@ -590,8 +593,8 @@ def callback_dial_sla(t: SupportTables, limits=DIAL_SLA_LIMITS) -> DataFrame:
     dialled within each time limit.  Requests never dialled count in the total, so
     the shares are of all eligible requests.  A request whose conversation shows two
     cities counts in both, as in the turnaround reports."""
-    facts = outbound_attempt_facts(t, None, None).where(F.col("flag") == 1)
-    first_tat = F.when(F.col("call_rank") == 1, F.col("dialed_epoch_ts") - F.col("epoch_requested_time"))
+    facts = outbound_attempt_facts(t, None, None, ranked=False).where(F.col("flag") == 1)
+    first_tat = F.col("dialed_epoch_ts") - F.col("epoch_requested_time")
     per_request = facts.groupBy("id", "date", "city").agg(F.min(first_tat).alias("__tat"))
     tat = F.col("__tat")
     requests = F.count(F.lit(1))

@@ -47,4 +47,5 @@ SCHEMAS: dict[str, T.StructType] = {
         ("id", _L), ("case_cc_id", _L), ("created_at", _TS), ("extra_data", _MAP),
         ("order_stage_v2", _S), ("issue_v2", _S), ("actions_taken_v2", _S),
         ("raised_by", _S), ("geo_region_name", _S), ("crn", _S)),
+    "agent_sessions": _struct(("id", _L), ("user_id", _S), ("start", _TS), ("end", _TS)),
 }

@@ -1,7 +1,7 @@
 import pytest
 
 from callscope import jobs
-from callscope.plans import calls, ivr, outbound, tickets
+from callscope.plans import calls, ivr, orders, outbound, staffing, tickets
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -12,6 +12,9 @@ CASES = [
     (jobs.ivr_flow_by_city, ivr.IVR_FLOW_BY_CITY_SQL),
     (jobs.callback_dial_sla, outbound.CALLBACK_DIAL_SLA_SQL),
     (jobs.agent_first_contact_resolution, calls.AGENT_FIRST_CONTACT_RESOLUTION_SQL),
+    (jobs.reorder_after_contact, orders.REORDER_AFTER_CONTACT_SQL),
+    (jobs.agent_occupancy, staffing.AGENT_OCCUPANCY_SQL),
+    (jobs.peak_concurrent_calls, staffing.PEAK_CONCURRENT_CALLS_SQL),
 ]
 
 
