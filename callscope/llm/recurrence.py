@@ -22,7 +22,7 @@ from callscope.llm.words import text_slices
 
 #: Bytes of text in a chunk, and of all texts for each hash range.
 CHUNK_TEXT = 1 << 19
-RANGE_TEXT = 32 << 20
+RANGE_TEXT = 16 << 20
 
 CHUNK_SCHEMA = "chunk long, packed binary, bytes long"
 WindowHashes = Callable[[pa.Array], np.ndarray]
@@ -67,16 +67,19 @@ def unpack_hashes(packed: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
-def chunks_holding(hash_lists: list[np.ndarray]) -> list[np.ndarray]:
+def chunks_holding(packed: list[bytes]) -> list[np.ndarray]:
     """For each hash of each duplicate-free list, the number of lists that hold it (255 at most)."""
-    every = np.concatenate(hash_lists)
+    ends = np.cumsum([len(x) // 8 for x in packed])
+    every = np.empty(ends[-1], np.uint64)
+    for end, own in zip(ends, packed):
+        every[end - len(own) // 8:end] = unpack_hashes(own)
     order = np.argsort(every, kind="stable")
     ranked = every[order]
-    heads = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])) if len(ranked) else np.zeros(0, int)
+    heads = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
     sizes = np.diff(np.append(heads, len(ranked)))
     counts = np.empty(len(every), np.uint8)
     counts[order] = np.repeat(np.minimum(sizes, 255).astype(np.uint8), sizes)
-    return np.split(counts, np.cumsum([len(x) for x in hash_lists])[:-1])
+    return np.split(counts, ends[:-1])
 
 
 def with_recurrence(chunks: DataFrame, hashes: WindowHashes,
@@ -102,7 +105,7 @@ def with_recurrence(chunks: DataFrame, hashes: WindowHashes,
                      pa.array([pack_hashes(x) for _, x in parts], pa.binary())], ["part", "chunk", "packed"])
 
     def count(group: pa.Table) -> pa.Table:
-        counts = chunks_holding([unpack_hashes(x) for x in group.column("packed").to_pylist()])
+        counts = chunks_holding(group.column("packed").to_pylist())
         return pa.table({"part": group.column("part"), "chunk": group.column("chunk"),
                          "counts": pa.array([x.tobytes() for x in counts], pa.binary())})
 
