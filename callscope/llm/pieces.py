@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-PREFIX = 8
-REMEMBERED = 1 << 20  # words and pairs of pieces that a worker remembers
+PREFIX, ONE = 8, (1,)
+REMEMBERED = 1 << 18  # words and pairs of pieces that a worker remembers
 
 
 class PieceModel:
@@ -40,7 +40,8 @@ class PieceModel:
                      else b"" if model.is_control(i) or model.is_unknown(i)
                      else model.id_to_piece(i).replace(SPACE, " ").encode() for i in every]
         self.bytes = {self.text[i][0]: i for i in every if model.is_byte(i)}
-        self.ids = {model.id_to_piece(i): i for i in every
+        # The mark becomes a plain space, which keeps most strings at a byte a character.
+        self.ids = {model.id_to_piece(i).replace(SPACE, " "): i for i in every
                     if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
         self.score = {piece: model.get_score(i) for piece, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
@@ -49,11 +50,11 @@ class PieceModel:
         for piece in self.ids:
             endings[piece[-2:]].add(len(piece))
         self.sizes = {ending: tuple(sorted(found, reverse=True)) for ending, found in endings.items()}
-        self.words = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-        if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
+        self.words = re.compile(" +[^ ]*")
+        if any(" " in piece.lstrip(" ") for piece in self.ids):
             raise ValueError("a piece reaches across the start of a word")
         self.follows = lru_cache(REMEMBERED)(self._follows)
-        self.beginning = lru_cache(REMEMBERED // 4)(lambda start: self.segment(start, whole=False))
+        self.beginning = lru_cache(REMEMBERED // 2)(lambda start: self.segment(start, whole=False))
         self.word_ids = lru_cache(REMEMBERED)(self._word_ids)
 
     def _follows(self, left: str, right: str) -> bool:
@@ -84,12 +85,9 @@ class PieceModel:
         pending = list(self.beginning(text[:PREFIX])) if len(text) > PREFIX else []
         ids, follows, sizes, window = self.ids, self.follows, self.sizes, 4 * self.longest
         for end in range(len(pending) + 1, len(text) + 1):
-            for size in sizes.get(text[max(0, end - 2):end], (1,)):
+            for size in sizes.get(text[end - 2:end] if end > 1 else text[0], ONE):
                 start = end - size
-                if start < done:
-                    continue
-                piece = text[start:end]
-                if size == 1 or piece in ids:
+                if start >= done and ((piece := text[start:end]) in ids or size == 1):
                     last = pending[start - done - 1] if start > done else path[-1] if path else None
                     if last is None or follows(last, piece):
                         pending.append(piece)
@@ -133,7 +131,7 @@ class PieceModel:
         if not text:
             return []
         found, word_ids = [], self.word_ids
-        for word in self.words.findall(SPACE + text.replace(" ", SPACE)):
+        for word in self.words.findall(" " + text.replace(SPACE, " ")):
             found += word_ids(word) if len(word) < 100 else self._word_ids(word)
         return found
 
