@@ -2,7 +2,9 @@
 
 A first pass averages, per language, how texts spread over character classes and over
 common function words.  A second pass measures each text's Jensen-Shannon distance to both
-references.  Texts too short for a stable histogram are judged by the counts alone.
+references.  How far the words may be off follows from the references: no further than other
+languages, or text without any common word, are from the text's own language.  Texts too
+short for a stable histogram are judged by the counts alone.
 """
 
 from __future__ import annotations
@@ -24,7 +26,11 @@ MAX_REPEAT_PERCENT = 20
 #: Texts with fewer words are not compared with their language.
 MIN_HISTOGRAM_WORDS = 50
 MAX_CHARACTER_DISTANCE = 0.3
-MAX_WORD_DISTANCE = 0.6
+#: References whose words are nearer than this don't tell two languages apart.
+LEAST_LANGUAGE_DISTANCE = 0.3
+#: Only languages with so many longer texts are compared with others, the most frequent ones first.
+MIN_LANGUAGE_TEXTS = 20
+MAX_LANGUAGES = 200
 
 SYMBOLS = b"#*$%&|<>"
 PUNCTUATION = b".,;:!?'\"()-"
@@ -46,10 +52,12 @@ CHARACTER_CLASSES[ord("a"):ord("z") + 1] = 1
 CHARACTER_CLASSES[0xC0:] = 1  # the first byte of a letter outside ASCII, mostly
 CHARACTER_CLASSES[0x80:0xC0] = 7  # its other bytes, which don't count
 N_CLASSES = 7
+N_CHARACTER_BINS = N_CLASSES + 1  # symbols have a bin of their own
+_IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 _common = sorted(set(COMMON_WORDS))
 _common_hashes = split_words(pa.array(_common)).hashes()
 _common_order = np.argsort(_common_hashes)
-N_COMMON = len(_common) + 1
+N_COMMON = len(_common) + 2  # the last two bins hold words of symbols only and all others
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -94,12 +102,16 @@ def common_word_places(hashes: np.ndarray) -> np.ndarray:
 
 
 def histograms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Shares of the character classes and of the common words (and all others) in each text."""
+    """Shares of the character classes and of the common words, symbols and other words in each text."""
     words, n = split_words(texts, fold_case=True), len(texts)
     raw = split_words(texts).data
     owner = np.repeat(np.arange(n), np.diff(words.offsets))
-    chars = np.bincount(owner * 8 + CHARACTER_CLASSES[raw], minlength=8 * n).reshape(n, 8)[:, :N_CLASSES]
+    symbol = _IS_SYMBOL[raw]
+    chars = np.bincount(owner * 9 + np.where(symbol, 8, CHARACTER_CLASSES[raw]), minlength=9 * n).reshape(n, 9)
+    chars = np.delete(chars, 7, axis=1)
     place = common_word_places(words.hashes())
+    symbols = np.concatenate([[0], np.cumsum(symbol)])
+    place[symbols[words.ends] - symbols[words.starts] == words.ends - words.starts] = N_COMMON - 2
     common = np.bincount(words.owner() * N_COMMON + place, minlength=N_COMMON * n).reshape(n, N_COMMON)
     return tuple(x / np.maximum(x.sum(axis=1, keepdims=True), 1) for x in (chars, common))
 
@@ -113,7 +125,7 @@ def js_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
 
 
 def language_references(docs: DataFrame) -> DataFrame:
-    """(lang, reference): mean shares of every histogram bin over the language's longer texts."""
+    """(lang, n, reference): mean shares of every histogram bin over the language's n longer texts."""
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
@@ -128,13 +140,51 @@ def language_references(docs: DataFrame) -> DataFrame:
 
     sums = docs.select("lang", "text").mapInArrow(totals, "lang string, total array<double>, n long")
     return (sums.select("lang", "n", F.posexplode("total").alias("bin", "x")).groupBy("lang", "bin")
-            .agg((F.sum("x") / F.sum("n")).alias("share"))
-            .groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("bin", "share"))).alias("bins"))
-            .select("lang", F.col("bins.share").alias("reference")))
+            .agg((F.sum("x") / F.sum("n")).alias("share"), F.sum("n").alias("n"))
+            .groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("bin", "share"))).alias("bins"), F.max("n").alias("n"))
+            .select("lang", "n", F.col("bins.share").alias("reference")))
+
+
+NO_RIVAL = np.full(N_COMMON, np.nan)
+
+
+def word_limit(own: np.ndarray, others: np.ndarray) -> tuple[float, np.ndarray]:
+    """How far from a language's words a text may be, and the words of the most similar other language.
+
+    Texts are compared with that language directly.  The limit is the distance to the next
+    one, or to text without common words, if less.
+    """
+    outside = np.vstack([np.eye(N_COMMON)[-1:], others])
+    apart = js_distance(np.broadcast_to(own, outside.shape), outside)
+    apart[apart < LEAST_LANGUAGE_DISTANCE] = np.inf
+    rival, nearest = NO_RIVAL, 1 + int(np.argmin(apart[1:])) if len(others) else 0
+    if nearest and apart[nearest] < np.inf:
+        rival, apart[nearest] = outside[nearest], np.inf
+    # Slightly less, as a text without common words lies on the limit itself.
+    return min(1.0, apart.min() - 1e-6), rival
+
+
+def with_word_limits(references: DataFrame) -> DataFrame:
+    """(lang, reference), each reference followed by the words of the most similar language and the limit."""
+    known = (references.where(f"lang != '' and n >= {MIN_LANGUAGE_TEXTS}").orderBy(F.desc("n"), "lang")
+             .limit(MAX_LANGUAGES).collect())
+    names, words = [r.lang for r in known], np.array([r.reference[N_CHARACTER_BINS:] for r in known]).reshape(-1, N_COMMON)
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for lang, own in zip(batch.column("lang").to_pylist(), batch.column("reference").to_pylist()):
+                # Texts of no stated language may be in any.
+                limit, rival = (word_limit(np.array(own[N_CHARACTER_BINS:]), words[[x != lang for x in names]]) if lang
+                                else (1.0, NO_RIVAL))
+                rows.append([*own, *rival.tolist(), limit])
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(rows, pa.list_(pa.float64()))], ["lang", "reference"])
+
+    return references.select("lang", "reference").mapInArrow(extend, "lang string, reference array<double>")
 
 
 _MEASURES = StructType([StructField(x, LongType()) for x in COUNTS]
-                       + [StructField(x, DoubleType()) for x in ("char_distance", "word_distance")])
+                       + [StructField(x, DoubleType()) for x in ("char_distance", "word_distance", "word_limit")])
 
 
 @F.arrow_udf(_MEASURES)
@@ -145,11 +195,14 @@ def _measure(texts: pa.Array, references: pa.Array) -> pa.Array:
         counts = base_counts(own)
         shares = histograms(own)
         known = [i for i, n in enumerate(counts["n_words"]) if n >= MIN_HISTOGRAM_WORDS and part.column("reference")[i].is_valid]
-        against = np.array([part.column("reference")[i].values.to_numpy() for i in known]).reshape(len(known), N_CLASSES + N_COMMON)
-        for name, share, reference in zip(("char_distance", "word_distance"), shares, (against[:, :N_CLASSES], against[:, N_CLASSES:])):
+        against = np.array([part.column("reference")[i].values.to_numpy() for i in known]).reshape(len(known), N_CHARACTER_BINS + 2 * N_COMMON + 1)
+        chars, words, rival, limit = np.split(against, np.cumsum([N_CHARACTER_BINS, N_COMMON, N_COMMON]), axis=1)
+        for name in ("char_distance", "word_distance", "word_limit"):
             counts[name] = np.full(len(own), np.nan)
-            if known:
-                counts[name][known] = js_distance(share[known], reference)
+        if known:
+            counts["char_distance"][known] = js_distance(shares[0][known], chars)
+            counts["word_distance"][known] = js_distance(shares[1][known], words)
+            counts["word_limit"][known] = np.fmin(js_distance(shares[1][known], rival), limit[:, 0])
         for name, values in counts.items():
             columns[name].append(values)
     return pa.StructArray.from_arrays(
@@ -168,12 +221,12 @@ def judge_texts(docs: DataFrame) -> DataFrame:
                        F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("")).alias("lang"))
     # Stored first, so that its size is known and a small table goes to the texts, not they to it.
     references = materialize(language_references(rows), fresh_scratch_path(docs.sparkSession, "language-references"))
-    judged = (rows.join(references, "lang", "left")
+    judged = (rows.join(with_word_limits(references), "lang", "left")
               .select("row", _measure("text", "reference").alias("measures")))
     failed: Column = F.expr(f"measures.n_words < {MIN_WORDS} or "
                             f"100 * measures.n_repeat_words > {MAX_REPEAT_PERCENT} * measures.n_words")
     typical = F.expr(f"coalesce(measures.char_distance <= {MAX_CHARACTER_DISTANCE} "
-                     f"and measures.word_distance <= {MAX_WORD_DISTANCE}, true)")
+                     "and measures.word_distance <= measures.word_limit, true)")
     return judged.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & typical)
 
 

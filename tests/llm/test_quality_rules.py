@@ -51,3 +51,29 @@ def test_plain_prose_stays_and_decorated_text_goes(spark, sf_dir):
     plain = [r for r in rows if not r.base_failed and r.n_symbols <= 0.1 * r.n_words and "!!" not in r.text]
     assert decorated and not any(r.kept for r in decorated)
     assert all(r.kept for r in plain)
+
+
+def test_other_languages_and_tables_go(spark):
+    # Made-up texts: random words between the common words of two languages.
+    rng = np.random.default_rng(5)
+    common = {"en": "the of and to in that is for was with".split(), "de": "der die und das ist nicht mit auf ein sich".split()}
+
+    def prose(lang, n=150):
+        return " ".join(str(rng.choice(common[lang])) if rng.random() < 0.3 else f"{rng.choice(list('bcdfg'))}a{'lmnrst'[rng.integers(6)]}o"
+                        for _ in range(n))
+
+    table = " | ".join(prose("en", 1) + "xx" for _ in range(100))
+    rows = [(lang, prose(lang), True) for lang in common for _ in range(60)]
+    rows += [("en", prose("de"), False), ("de", prose("en"), False), ("en", table, False), ("de", table, False)]
+    rows += [(None, prose(lang), True) for lang in common for _ in range(5)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, text string, good boolean")
+    judged = q.judge_texts(docs).where("not base_failed").select("row.good", "kept").collect()
+    assert sum(not r.good for r in judged) == 4 and all(r.kept == r.good for r in judged)
+
+
+def test_languages_without_known_words_have_no_limit():
+    own, plain = np.zeros(q.N_COMMON), np.zeros((0, q.N_COMMON))
+    own[[0, -1]] = 0.02, 0.98
+    assert q.word_limit(own, plain)[0] == 1
+    own[[0, -1]] = 0.25, 0.75
+    assert 0.3 < q.word_limit(own, plain)[0] < 0.4
