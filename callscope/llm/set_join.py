@@ -8,7 +8,10 @@ sets count as one.  What remains is joined in two ways:
   subset are linked, with nothing left to verify;
 * large sets enter the inverted lists of their rarest shingles, as many as a link can't
   avoid.  A list compares its members with its most typical one first.  Members that link
-  with it are connected, so only the others are compared with the rest of the list.
+  with it are connected, so only the others are compared with the rest of the list, and of
+  those only pairs that can still link: the first shingle that two sets share is the rarest,
+  so they have no more in common than either holds from there on.  Members with equal
+  numbers are checked as one, so that a template on many pages makes no pairs of pages.
 
 The boundary is the largest size whose subsets cost no more rows than its list entries and
 the shingles that a comparison reads.
@@ -86,7 +89,10 @@ def shared_shingle_sets(chunks: DataFrame, size: int, percent: int) -> DataFrame
 
 
 def _keys(sets: DataFrame, percent: int) -> DataFrame:
-    """(key, id, n, s, spread, exact): subsets of small sets (exact) and list entries of large ones."""
+    """(key, id, n, s, rest, spread, exact): subsets of small sets (exact) and list entries of large ones.
+
+    ``rest`` counts the shared shingles of a set from the entry's on.
+    """
     limit = small_set_limit(percent)
 
     def subsets(n: int, own: np.ndarray) -> Iterator[np.ndarray]:
@@ -103,7 +109,7 @@ def _keys(sets: DataFrame, percent: int) -> DataFrame:
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, rows, exact = [], [], []
+            keys, rows, rest, exact = [], [], [], []
             for row, (n, shared) in enumerate(zip(batch.column("n").to_pylist(), batch.column("shared").to_pylist())):
                 own = np.frombuffer(shared, np.uint64)
                 found = list(subsets(n, own)) if n <= 100 * limit // percent else []
@@ -111,6 +117,7 @@ def _keys(sets: DataFrame, percent: int) -> DataFrame:
                 keys += [*found, prefix]
                 light = sum(map(len, found))
                 rows.append(np.full(light + len(prefix), row))
+                rest += [np.zeros(light, np.int64), len(own) - np.arange(len(prefix))]
                 exact.append(np.arange(light + len(prefix)) < light)
             if not rows:
                 continue
@@ -118,10 +125,11 @@ def _keys(sets: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(keys).view(np.int64)), batch.column("id").take(at), batch.column("n").take(at),
                  pa.array(np.array([len(x) // 8 for x in batch.column("shared").to_pylist()])).take(at),
-                 batch.column("spread").take(at), pa.array(np.concatenate(exact))], ["key", "id", "n", "s", "spread", "exact"])
+                 pa.array(np.concatenate(rest)), batch.column("spread").take(at), pa.array(np.concatenate(exact))],
+                ["key", "id", "n", "s", "rest", "spread", "exact"])
 
     return sets.select("id", "n", "shared", "spread").mapInArrow(
-        emit, "key long, id long, n long, s long, spread double, exact boolean")
+        emit, "key long, id long, n long, s long, rest long, spread double, exact boolean")
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -139,6 +147,22 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "common", F.expr(f"100 * common >= {percent} * (na + nb - common)").alias("linked")))
 
 
+def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """(a, b): pairs of a group's members that may link, but for those that both link with its typical one."""
+    numbers = ["n", "s", "common", "rest"]
+    side = lambda k, rows: rows.select("b", *(F.col(c).alias(f"{c}{k}") for c in numbers)).distinct()
+    # Two members have in common at most what both share with the typical one, and of the
+    # rest no more than the smaller rest.
+    most = F.expr("least(least(common1, common2) + least(s1 - common1, s2 - common2), rest1, rest2)")
+    open_ = members.where("not near")
+    passing = (side(1, open_).join(side(2, members), "b")
+               .where(100 * most >= percent * (F.col("n1") + F.col("n2") - most)))
+    named = lambda k, rows, name: rows.select("b", F.col("a").alias(name), *(F.col(c).alias(f"{c}{k}") for c in numbers))
+    return (passing.join(named(1, open_, "x"), ["b", *(f"{c}1" for c in numbers)])
+            .join(named(2, members, "y"), ["b", *(f"{c}2" for c in numbers)]).where("x != y")
+            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")))
+
+
 def link_similar_sets(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents connected by links of at least ``percent`` % shingle similarity.
 
@@ -170,17 +194,13 @@ def link_similar_sets(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
                                           F.count("*").alias("members"))
                .where("members > 1").select("key", "p.id"))
     stars = entries.alias("x").join(typical.alias("y"), "key").select(
-        F.col("x.id").alias("a"), F.col("y.id").alias("b"), "x.n", "x.s")
+        F.col("x.id").alias("a"), F.col("y.id").alias("b"), "x.n", "x.s", "x.rest")
     tried = materialize(_compared(stars.where("a != b").select("a", "b"), sets, percent), f"{root}/stars")
     # Lists with the same typical member are one group from here on, so that no pair comes twice.
-    members = (stars.select("a", "b", "n", "s").distinct().join(tried, ["a", "b"], "left")
-               .select("a", "b", "n", "s", F.coalesce("common", "s").alias("common"), F.expr("a = b or linked").alias("near")))
-    # Two members have in common at most what both share with the typical one, and of the
-    # rest no more than the smaller rest.
-    most = F.expr("least(x.common, y.common) + least(x.s - x.common, y.s - y.common)")
-    others = (members.where("not near").alias("x").join(members.alias("y"), "b").where(F.col("x.a") != F.col("y.a"))
-              .where(100 * most >= percent * (F.col("x.n") + F.col("y.n") - most))
-              .select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")))
+    members = materialize(stars.groupBy("a", "b", "n", "s").agg(F.max("rest").alias("rest")).join(tried, ["a", "b"], "left")
+                          .select("a", "b", "n", "s", "rest", F.coalesce("common", "s").alias("common"),
+                                  F.expr("a = b or linked").alias("near")), f"{root}/members")
+    others = _open_pairs(members, percent)
     links = materialize(sure.union(tried.union(_compared(others, sets, percent)).where("linked").select("a", "b")).distinct(),
                         f"{root}/links")
 

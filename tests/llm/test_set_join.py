@@ -64,3 +64,20 @@ def test_whole_table_and_no_rows(spark, sf_dir):
 def test_boundary_grows_with_the_similarity():
     assert small_set_limit(85) == 11
     assert small_set_limit(95) > small_set_limit(85) > small_set_limit(60)
+
+
+def test_pages_of_one_template_are_not_paired(spark, monkeypatch):
+    # Made-up pages: 87 % template; the rest is the page's own, or partly that of a family of four.
+    template, compared, compare = " ".join(f"t{i}" for i in range(177)), [], set_join._compared
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.distinct().count())
+        return compare(pairs, sets, percent)
+
+    monkeypatch.setattr(set_join, "_compared", counted)
+    pages = [(i, " ".join([template, *(f"f{i // 4}-{j}" for j in range(12 * (i % 2))), *(f"p{i}-{j}" for j in range(26 - 12 * (i % 2)))]))
+             for i in range(400)]
+    pages += [(1000 + i, " ".join([template, *(f"g{i // 4}-{j}" for j in range(26))]) + f" own{i}") for i in range(400)]
+    docs = spark.createDataFrame(pages, "doc_id long, text string")
+    assert sorted(map(tuple, link_similar_sets(docs, 4, 85).collect())) == by_hand(pages, 4, 85)
+    assert sum(compared) < 20 * len(pages)
