@@ -17,7 +17,9 @@ def by_hand(text):
     own, found = runs(text), set()
     for name, notice in l.NOTICES:
         wanted = set(runs(notice))
-        if any(len(wanted & set(own[i:i + len(wanted)])) >= l.LEAST_CONTAINMENT * len(wanted) for i in range(len(own))):
+        version = re.findall(r"[^\W_]+ [0-9]+", " ".join(re.findall(r"[^\W_]+", notice.lower())))
+        if any(len(wanted & set(own[i:i + len(wanted)])) >= l.LEAST_CONTAINMENT * len(wanted)
+               and all(x in " ".join(w for run in own[i:i + len(wanted)] for w in run) for x in version) for i in range(len(own))):
             found.add(name)
     return found
 
@@ -52,3 +54,15 @@ def test_odd_rows(spark):
     found = [r[0] for r in docs.orderBy("doc_id").select(l.licences(F.col("text"))).collect()]
     assert [len(x) for x in found] == [0, 0, 0, 1, 0, 0]
     assert docs.limit(0).select(l.licences(F.col("text"))).count() == 0
+
+
+def test_versions_and_relatives_are_told_apart():
+    later = ("under the terms of the GNU {}General Public License as published by the Free Software Foundation; "
+             "either version {} of the License, or (at your option) any later version.")
+    texts = {"licensed under the GNU General Public License, version 2": ["GPL-2.0"],
+             "licensed under the GNU General Public License, version 7": [],
+             later.format("", 2): ["GPL-2.0-or-later"], later.format("Affero ", 3): ["AGPL-3.0-or-later"],
+             later.format("Lesser ", "2.1"): ["LGPL-2.1-or-later"], "Licensed under CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0"],
+             later.format("", 3) + " " + later.format("Affero ", 3): ["AGPL-3.0-or-later", "GPL-3.0-or-later"]}
+    found = l.find_notices(pa.array(list(texts)), l.prepare(l.NOTICES))
+    assert [[x[0] for x in own] for own in found] == list(texts.values())
