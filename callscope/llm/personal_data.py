@@ -65,7 +65,7 @@ def _digits(span: str) -> str:
 
 CHECKS: dict[str, Callable[[str], bool]] = {
     "email": lambda span: True,
-    "ip": lambda span: all(int(part) <= 255 if len(part) < 9 else not part.strip("0") for part in span.split(".")),
+    "ip": lambda span: all(len(part) < 4 and int(part or 0) <= 255 for part in (x.lstrip("0") for x in span.split("."))),
     "card": lambda span: 12 <= len(d := _digits(span)) <= 19 and passes_luhn(d),
     "phone": lambda span: 9 <= len(_digits(span)) <= 15,
 }

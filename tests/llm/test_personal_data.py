@@ -57,3 +57,9 @@ def test_numbers_run_together_are_added_and_masked(spark, sf_dir):
     assert [(s.kind, s.start, s.end, s.strict) for s in rows[7].found] == [("phone", 0, 17, False), ("card", 18, 34, False)]
     assert rows[7].masked == "<phone> <card>" and rows[0].masked is None and rows[10].masked == "12345"
     assert p.train_classifier(docs.limit(0)).find("4524132264652876 12") == []
+
+
+def test_leading_zeros_of_an_address_do_not_count():
+    from callscope.llm.personal_data import CHECKS
+    assert CHECKS["ip"]("000000001.2.3.4") and CHECKS["ip"]("0000000000.0.0.255")
+    assert not CHECKS["ip"]("000000256.2.3.4") and not CHECKS["ip"]("1.2.3." + "9" * 10_000)
