@@ -16,18 +16,19 @@ from __future__ import annotations
 
 import os
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
+import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-PREFIX, ONE = 8, (1,)
-REMEMBERED = 1 << 18  # words and pairs of pieces that a worker remembers
+REMEMBERED = 1 << 16  # words and beginnings that a worker remembers, and half the pairs of pieces
+PREFIX = 7
+LARGE = float("inf")
 
 
 class PieceModel:
@@ -45,80 +46,122 @@ class PieceModel:
                     if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
         self.score = {piece: model.get_score(i) for piece, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
-        # Lengths of the pieces that end in the same two characters, longest first.
-        endings = defaultdict(lambda: {1})
+        self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
-            endings[piece[-2:]].add(len(piece))
-        self.sizes = {ending: tuple(sorted(found, reverse=True)) for ending, found in endings.items()}
+            self.automaton.add_word(piece, (piece, len(piece)))
+        self.automaton.make_automaton()
+        # The parts at either edge of a piece as its merges are undone, the piece itself
+        # first, each with the worst rank met until it stood.
+        self.first, self.last = {}, {}
+        for piece in sorted(self.ids, key=len):
+            self._take_apart(piece)
         self.words = re.compile(" +[^ ]*")
         if any(" " in piece.lstrip(" ") for piece in self.ids):
             raise ValueError("a piece reaches across the start of a word")
-        self.follows = lru_cache(REMEMBERED)(self._follows)
-        self.beginning = lru_cache(REMEMBERED // 2)(lambda start: self.segment(start, whole=False))
+        self.follows = lru_cache(2 * REMEMBERED)(self._follows)
+        self.beginning = lru_cache(REMEMBERED)(lambda start: self.segment(start, whole=False))
         self.word_ids = lru_cache(REMEMBERED)(self._word_ids)
 
-    def _follows(self, left: str, right: str) -> bool:
-        """Whether merging by rank, leftmost first, leaves ``left`` and ``right`` whole."""
-        if left + right in self.score:
-            return False
-        parts, edge, none = [*left, *right], len(left), -float("inf")
-        ranks = [self.score.get(a + b, none) for a, b in zip(parts, parts[1:])]
-        while ranks and (best := max(ranks)) > none:
+    def _merge(self, parts: list[str], edge: int = 0) -> list[str]:
+        """Merge ``parts`` by rank, leftmost first, until two or none can merge or a merge
+        would cross ``edge`` (a place between parts)."""
+        ranks = [self.score.get(a + b, -LARGE) for a, b in zip(parts, parts[1:])]
+        while (len(parts) > 2 or edge) and ranks and (best := max(ranks)) > -LARGE:
             at = ranks.index(best)
             if at + 1 == edge:
-                return False
+                return []
             edge -= at < edge
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
             del ranks[at]
             for i in (at - 1, at):
                 if 0 <= i < len(ranks):
-                    ranks[i] = self.score.get(parts[i] + parts[i + 1], none)
-        return len(parts) == 2
+                    ranks[i] = self.score.get(parts[i] + parts[i + 1], -LARGE)
+        return parts
+
+    def _take_apart(self, piece: str) -> None:
+        parts, formed, first, last = self._merge([*piece]), -LARGE, (), ()
+        if len(parts) == 2:
+            first, last = (edges.get(part, ((part, -LARGE),)) for edges, part in zip((self.first, self.last), parts))
+            formed = max(-self.score[piece], *(self.first.get(part, ((part, -LARGE),))[0][1] for part in parts))
+        self.first[piece], self.last[piece] = ((piece, formed), *first), ((piece, formed), *last)
+
+    def _follows(self, left: str, right: str) -> bool:
+        """Whether merging by rank, leftmost first, leaves ``left`` and ``right`` whole.
+
+        Undoes the merges beside the edge, latest first.  Two parts that meet there must
+        not form a piece of their own before one of them goes into the larger part known
+        to follow.  Where the order is a matter of place, all merges are replayed.
+        """
+        if not (left in self.last and right in self.first):
+            return True
+        score, lasts, firsts, until = self.score, iter(self.last[left]), iter(self.first[right]), LARGE
+        (a, of_a), (b, of_b) = next(lasts), next(firsts)
+        while True:
+            rank = score.get(a + b)
+            if rank is not None:
+                crossed = max(-rank, of_a, of_b)
+                if crossed < until:
+                    return False
+                if crossed == until:
+                    break
+            if of_a > of_b:
+                until = of_a
+                a, of_a = next(lasts)
+            elif of_b > of_a:
+                until = of_b
+                b, of_b = next(firsts)
+            elif of_a == -LARGE:
+                return True
+            else:
+                break
+        return len(self._merge([*left, *right], len(left))) == 2
 
     def segment(self, text: str, whole: bool = True) -> list[str]:
         """The pieces of ``text`` in order; characters without a piece come alone.
 
-        With ``whole`` off, the piece that ends at each character of a short text.
+        With ``whole`` off, "" and the piece that ends at each character of a short text.
         """
-        path, done = [], 0  # committed pieces and characters
-        # The piece ending at each later character; words with the same beginning share its part.
-        pending = list(self.beginning(text[:PREFIX])) if len(text) > PREFIX else []
-        ids, follows, sizes, window = self.ids, self.follows, self.sizes, 4 * self.longest
-        for end in range(len(pending) + 1, len(text) + 1):
-            for size in sizes.get(text[end - 2:end] if end > 1 else text[0], ONE):
-                start = end - size
-                if start >= done and ((piece := text[start:end]) in ids or size == 1):
-                    last = pending[start - done - 1] if start > done else path[-1] if path else None
-                    if last is None or follows(last, piece):
-                        pending.append(piece)
-                        break
-            if len(pending) == window:
-                common = self._boundaries(pending, window)
+        # Committed pieces and characters, and the piece that ends at each place from there on.
+        path, done, window = [], 0, 4 * self.longest
+        # Words with the same beginning share its part.
+        ends = [*self.beginning(text[:PREFIX])] if len(text) > PREFIX else [""]
+        follows, ready = self.follows, len(ends)
+        for last, (piece, size) in self.automaton.iter(text):  # by place, the longest first
+            place = last + 1 - done
+            if place < ready:
+                continue
+            if place > ready:
+                ends += text[done + ready - 1:last]
+                ready = place
+            if size > place or not follows(ends[place - size], piece):
+                continue
+            ends.append(piece)
+            ready += 1
+            if place >= window:
+                common = self._boundaries(ends, place)
                 for back in range(1, self.longest):
-                    common &= self._boundaries(pending, window - back)
-                if cut := max(common):
-                    path += self._path(pending, cut)
-                    done, pending = done + cut, pending[cut:]
-                else:
-                    window += self.longest
-            elif len(pending) < 4 * self.longest:
-                window = 4 * self.longest
-        return path + self._path(pending, len(pending)) if whole else pending
+                    common &= self._boundaries(ends, place - back)
+                cut = max(common)
+                path += self._path(ends, cut)
+                done, ends, ready = done + cut, ends[cut:], ready - cut
+                window = max(4 * self.longest, ready + self.longest)
+        ends += text[done + len(ends) - 1:]
+        return path + self._path(ends, len(ends) - 1) if whole else ends
 
     @staticmethod
-    def _boundaries(pending: list[str], end: int) -> set[int]:
+    def _boundaries(ends: list[str], place: int) -> set[int]:
         found = {0}
-        while end > 0:
-            found.add(end)
-            end -= len(pending[end - 1])
+        while place > 0:
+            found.add(place)
+            place -= len(ends[place])
         return found
 
     @staticmethod
-    def _path(pending: list[str], end: int) -> list[str]:
+    def _path(ends: list[str], place: int) -> list[str]:
         path = []
-        while end > 0:
-            path.append(pending[end - 1])
-            end -= len(path[-1])
+        while place > 0:
+            path.append(ends[place])
+            place -= len(ends[place])
         return path[::-1]
 
     def _word_ids(self, word: str) -> tuple[int, ...]:
