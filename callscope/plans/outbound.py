@@ -14,7 +14,7 @@ collected lists.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ from callscope.operators.rules import (ATTEMPTED_DISPOSITIONS, EXCLUDED_REQUEST_
 from callscope.operators.sets import union_aligned
 from callscope.operators.windows import dense_rank_non_null
 from callscope.session import fresh_scratch_path, materialize, path_exists
+from callscope.sources.load_log import LoadLog
 from callscope.sources.tables import SupportTables
 
 CALLBACK_CAMPAIGN = 38
@@ -475,17 +476,13 @@ def approx_first_dial_tat_percentiles(t: SupportTables, accuracy: int = 10_000)
 # Daily load --------------------------------------------------------------------------
 
 FUNNEL_TABLE, TURNAROUND_TABLE, PERCENTILE_TABLE = "outbound_funnel", "outbound_turnaround", "outbound_percentiles"
-LOADS_TABLE = "outbound_loads"  # a row per finished run: the newest date that all tables then hold
+LOG_TABLE = "outbound_load_log"
 
 
 def next_start(spark: SparkSession, root: str, default_start: date) -> date:
-    """The day after the newest date that a finished run left in the tables under
-    ``root``, or ``default_start`` when there is none."""
-    loads = f"{root}/{LOADS_TABLE}"
-    if not path_exists(spark, loads):
-        return default_start
-    newest = spark.read.schema("newest date").parquet(loads).agg(F.max("newest")).first()[0]
-    return default_start if newest is None else newest + timedelta(days=1)
+    """The first date that the tables under ``root`` lack in full: the earliest that a run
+    left unfinished, else the day after the newest finished one, else ``default_start``."""
+    return LoadLog(spark, f"{root}/{LOG_TABLE}").next_start(default_start)
 
 
 def _replace_dates(df: DataFrame, path: str, start: date, as_of: date) -> DataFrame:
@@ -509,20 +506,23 @@ def outbound_daily_load(t: SupportTables, target_root: str, as_of: date, start:
     tables under ``target_root``, each partitioned by local date.
 
     A run replaces its dates in every table and leaves other dates alone.  Each write
-    commits its partitions only when the whole write succeeds.  After all three, the run
-    records how far the tables reach; without ``start`` the next run resumes there, so
-    one that failed in between is done again in full.
-    Returns the funnel rows of the run's dates, read back from the table.
+    commits its partitions only when the whole write succeeds.  The run logs its dates
+    before the first write and again after the last, so that one without ``start`` resumes
+    at the earliest date that any failed run left behind, however many runs came since.
+    Returns the funnel rows of the run's dates, read back from the table; none where all
+    dates before ``as_of`` are loaded already.
     """
     spark = t.spark
     root = target_root.rstrip("/")
     if start is None:
-        start = next_start(spark, root, default_start)
+        start = min(next_start(spark, root, default_start), as_of)
+    log = LoadLog(spark, f"{root}/{LOG_TABLE}")
+    log.begin(start, as_of)
     facts = materialize(outbound_attempt_facts(t, start, as_of), fresh_scratch_path(spark, "attempt-facts"))
     funnel = _replace_dates(funnel_from_facts(facts), f"{root}/{FUNNEL_TABLE}", start, as_of)
     _replace_dates(turnaround_from_facts(facts), f"{root}/{TURNAROUND_TABLE}", start, as_of)
     _replace_dates(connect_percentiles_from_facts(facts), f"{root}/{PERCENTILE_TABLE}", start, as_of)
-    funnel.agg(F.max("date").alias("newest")).write.mode("append").parquet(f"{root}/{LOADS_TABLE}")
+    log.finish(start, as_of)
     return funnel.where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(as_of)))
 
 

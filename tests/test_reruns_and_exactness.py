@@ -12,6 +12,7 @@ from callscope.operators.graph import connected_components
 from callscope.operators.windows import dense_rank_non_null, skew_safe_rank
 from callscope.plans import models, outbound, test_drivers
 from callscope.schemas import SCHEMAS
+from callscope.sources.load_log import LoadLog
 from callscope.sources.tables import SupportTables
 
 TABLES = (outbound.FUNNEL_TABLE, outbound.TURNAROUND_TABLE, outbound.PERCENTILE_TABLE)
@@ -41,6 +42,45 @@ def test_a_failed_load_is_done_again_in_full(spark, sf_dir, tmp_path, monkeypatc
     assert dates(spark, root) == dates(spark, whole)
 
 
+def test_dates_of_a_failed_load_are_found_after_later_loads(spark, sf_dir, tmp_path, monkeypatch):
+    t, whole, root = SupportTables(spark, sf_dir), str(tmp_path / "whole"), str(tmp_path / "broken")
+    outbound.outbound_daily_load(t, root, date(2024, 3, 4))
+    replace = outbound._replace_dates
+
+    def broken(df, path, start, as_of):
+        if path.endswith(outbound.TURNAROUND_TABLE):
+            raise OSError("the store is full")
+        return replace(df, path, start, as_of)
+
+    monkeypatch.setattr(outbound, "_replace_dates", broken)
+    with pytest.raises(OSError):
+        outbound.outbound_daily_load(t, root, date(2024, 3, 9))
+    monkeypatch.undo()
+    outbound.outbound_daily_load(t, root, date(2024, 3, 3), start=date(2024, 3, 1))
+    outbound.outbound_daily_load(t, root, date(2024, 3, 10), start=date(2024, 3, 8))
+    assert outbound.next_start(spark, root, date(2024, 3, 1)) == date(2024, 3, 4)
+    outbound.outbound_daily_load(t, root, date(2024, 3, 11))
+    outbound.outbound_daily_load(t, whole, date(2024, 3, 11))
+    assert dates(spark, root) == dates(spark, whole)
+    assert outbound.outbound_daily_load(t, root, date(2024, 3, 11)).count() == 0
+
+
+def test_load_log_agrees_with_a_log_of_single_days(spark, tmp_path, monkeypatch):
+    rng, default, day = random.Random(2), date(2024, 3, 1), timedelta(days=1)
+    for _ in range(300):
+        events, begun, finished = [], set(), set()
+        for n in range(rng.randrange(12)):
+            start = default + rng.randrange(20) * day
+            until, done = start + rng.randrange(1, 8) * day, rng.random() < 0.5
+            days = {start + i * day for i in range((until - start).days)}
+            events.append((n, start, until, done))
+            begun = begun - days if done else begun | days
+            finished |= {until - day} if done else set()
+        log = LoadLog(spark, str(tmp_path / "log"))
+        monkeypatch.setattr(log, "_events", lambda events=events: events)
+        assert log.next_start(default) == (min(begun) if begun else max(finished) + day if finished else default)
+
+
 def test_a_rerun_empties_dates_that_lost_their_rows_and_an_empty_window_works(spark, sf_dir, tmp_path):
     t, root = SupportTables(spark, sf_dir), str(tmp_path)
     assert outbound.outbound_daily_load(t, root, date(2023, 1, 5), start=date(2023, 1, 1)).count() == 0
