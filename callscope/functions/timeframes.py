@@ -82,6 +82,14 @@ def epoch_seconds_rounded(ts: str | Column) -> Column:
     return F.call_function("div", epoch_micros(ts) + F.lit(500_000), F.lit(1_000_000))
 
 
+def utc_time(text: str | Column) -> Column:
+    """An ISO 8601 text with a zone (``Z`` or an offset) as ``timestamp_ntz`` in UTC; NULL for
+    any other text, so that no result depends on the session's zone."""
+    c = col(text)
+    instant = F.when(c.rlike(r"T.*(Z|[+-]\d{2}(:?\d{2})?)$"), c.try_cast("timestamp"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), ntz_literal(_EPOCH))
+
+
 def truncate_to_second(ts: str | Column) -> Column:
     c = col(ts)
     return F.timestamp_add("MICROSECOND", -F.pmod(epoch_micros(c), F.lit(1_000_000)), c)

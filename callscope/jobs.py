@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callscope.plans import (calls, identity, ivr, models, orders, outbound, quality, sketches, staffing,
+from callscope.plans import (calls, feed, identity, ivr, models, orders, outbound, quality, sketches, staffing,
                              test_drivers, tickets)
 from callscope.session import fresh_scratch_path
 from callscope.streaming import jobs as streams
@@ -361,6 +361,12 @@ def call_leg_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return quality.call_leg_quarantine(_tables(spark, path), f"{root}/clean", f"{root}/quarantine")
 
 
+def response_feed_ingest(spark: SparkSession, path: str) -> DataFrame:
+    """Typed IVR responses from the raw message feed, in new response and quarantine tables."""
+    root = fresh_scratch_path(spark, "response-feed")
+    return feed.response_feed_ingest(_tables(spark, path), f"{root}/responses", f"{root}/quarantine")
+
+
 def reference_integrity_report(spark: SparkSession, path: str) -> DataFrame:
     """Unmatched references per relation between tables."""
     return quality.reference_integrity_report(_tables(spark, path))

@@ -48,4 +48,5 @@ SCHEMAS: dict[str, T.StructType] = {
         ("order_stage_v2", _S), ("issue_v2", _S), ("actions_taken_v2", _S),
         ("raised_by", _S), ("geo_region_name", _S), ("crn", _S)),
     "agent_sessions": _struct(("id", _L), ("user_id", _S), ("start", _TS), ("end", _TS)),
+    "ivr_response_feed": _struct(("seq", _L), ("received_at", _TS), ("payload", _S)),
 }
