@@ -438,6 +438,11 @@ def outbound_funnel_stream(spark: SparkSession, path: str) -> DataFrame:
                    streams.read_outbound_funnel)
 
 
+def overdue_callbacks_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Call-back requests not dialled within 15 minutes, maintained from four streams."""
+    return _stream(spark, "overdue-callbacks", lambda root: streams.start_overdue_callbacks(spark, path, root),
+                   streams.read_overdue_callbacks)
+
 
 # Models
 def escalation_classifier(spark: SparkSession, path: str) -> DataFrame:
