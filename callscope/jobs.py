@@ -12,7 +12,7 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from callscope.plans import (calls, feed, identity, ivr, models, orders, outbound, quality, sketches, staffing,
-                             test_drivers, tickets)
+                             test_drivers, tickets, timeline)
 from callscope.session import fresh_scratch_path
 from callscope.streaming import jobs as streams
 from callscope.sources.tables import SupportTables
@@ -82,6 +82,11 @@ def calls_per_cancelled_order(spark: SparkSession, path: str) -> DataFrame:
     return orders.calls_per_cancelled_order(_tables(spark, path), AS_OF, 4)
 
 
+def order_support_timeline(spark: SparkSession, path: str) -> DataFrame:
+    """Bookings, pickups, calls, call-backs and tickets of every order, in time order."""
+    return timeline.order_support_timeline(_tables(spark, path))
+
+
 def cancelled_order_call_rate_by_region(spark: SparkSession, path: str) -> DataFrame:
     """Share of cancelled orders with a call, per week, region and attribution."""
     return orders.cancelled_order_call_rate_by_region(_tables(spark, path))
