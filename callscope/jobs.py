@@ -11,8 +11,8 @@ from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callscope.plans import (calls, feed, identity, ivr, models, orders, outbound, quality, sketches, staffing,
-                             test_drivers, tickets, timeline)
+from callscope.plans import (calls, feed, identity, ivr, models, orders, outbound, quality, report_pack, sketches,
+                             staffing, test_drivers, tickets, timeline)
 from callscope.session import fresh_scratch_path
 from callscope.streaming import jobs as streams
 from callscope.sources.tables import SupportTables
@@ -291,6 +291,14 @@ def frequent_issue_tokens(spark: SparkSession, path: str) -> DataFrame:
     return tickets.frequent_issue_tokens(_tables(spark, path), 0.05)
 
 
+def ordered_report_pack(spark: SparkSession, path: str) -> DataFrame:
+    """The weekly reports, published under the checkpoint folder in their reading order."""
+    reports = (weekly_contact_rate, weekly_contact_rate_excl_test, calls_per_cancelled_order, recent_hot_issue_comments,
+               hot_issue_comments)
+    frames = {report.__name__: (report(spark, path), report_pack.PACK[report.__name__]) for report in reports}
+    return report_pack.ordered_report_pack(frames, fresh_scratch_path(spark, "report-pack"))
+
+
 # Outbound call-backs
 def outbound_requests(spark: SparkSession, path: str) -> DataFrame:
     """Call-back requests of March up to the reporting date."""

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callscope.session import fresh_scratch_path, materialize
+
 
 def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
     """``rank()`` (ties share a rank, gaps follow) within each group of ``keys``."""
@@ -76,6 +78,26 @@ def skew_safe_rank(df: DataFrame, keys: Sequence[str], value: str, name: str, de
     return df.join(ranked, cond, "left").drop("__v", *[f"__k_{k}" for k in keys])
 
 
+def in_order(df: DataFrame, keys: Sequence[str], name: str, path: str) -> DataFrame:
+    """Write ``df`` at ``path`` sorted ascending by ``keys``, with ``name`` numbering the rows
+    1, 2, 3, ... without gaps, and read it back.
+
+    Rows are sorted by ranges of the keys, each in a task of its own, and stored with
+    their place within the range.  The sizes of the ranges, one number each, then turn
+    places into positions.
+    """
+    spark = df.sparkSession
+    place = F.monotonically_increasing_id()  # range number in the upper bits, place in the lower 33
+    rows = materialize(df.orderBy(*keys).withColumn("__place", place), fresh_scratch_path(spark, "sorted"))
+    part = F.shiftright("__place", 33)
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = (rows.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
+             .select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before")))
+    position = F.col("__before") + F.col("__place").bitwiseAND((1 << 33) - 1) + 1
+    numbered = rows.withColumn("__part", part).join(F.broadcast(sizes), "__part").withColumn(name, position)
+    return materialize(numbered.select(*df.columns, name).sortWithinPartitions(name), path)
+
+
 def _ordered_bucket(kind: str, value: Column) -> Column:
     """A coarser value that never decreases where ``value`` grows."""
     if kind.startswith("timestamp"):
