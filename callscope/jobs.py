@@ -256,6 +256,11 @@ def hot_issue_comments(spark: SparkSession, path: str) -> DataFrame:
     return tickets.hot_issue_comments(_tables(spark, path), *HOT_WINDOW, 1000)
 
 
+def escalation_comment_terms(spark: SparkSession, path: str) -> DataFrame:
+    """Words that set each issue's escalated comments apart."""
+    return tickets.escalation_comment_terms(_tables(spark, path))
+
+
 def escalation_rate(spark: SparkSession, path: str) -> DataFrame:
     """Share of ticket details escalated in the last five days."""
     return tickets.escalation_rate(_tables(spark, path), AS_OF, 5)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.text import map_value, ratio, rounded_ratio, split_tokens
@@ -18,6 +18,7 @@ from callscope.functions.timeframes import (epoch_seconds_rounded, local_date, m
                                             trailing_days, ts_in_local_days, week_start)
 from callscope.operators.aggregates import conditional_distinct_counts
 from callscope.operators.rules import RESOLUTION_LIMITS, is_escalated, resolution_flags
+from callscope.operators.windows import rank_within
 from callscope.sources.tables import SupportTables
 
 OPEN, CLOSED = "Open", "Closed"
@@ -226,6 +227,54 @@ WHERE issue_v2 IN (SELECT issue_v2 FROM p WHERE issue_v2 IS NOT NULL GROUP BY 1
 HOT_ISSUE_COMMENTS_SQL = HOT_ISSUE_COMMENTS_SQL_TEMPLATE.format(threshold=1000)
 
 
+def comment_words(comment: str | Column) -> Column:
+    """Distinct lower-cased words of a comment: runs of letters, marks and digits of any script."""
+    found = F.regexp_extract_all(comment, F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
+    return F.array_distinct(F.transform(found, F.lower))
+
+
+def escalation_comment_terms(t: SupportTables, k: int = 20) -> DataFrame:
+    """The ``k`` words (ties stay) that set the escalated comments of each unsplit issue list
+    apart from all others.
+
+    A word's score is the number of the issue's comments that hold it, times the logarithm
+    of how much more often they do than comments overall.  Only words above the overall
+    share count.  Spark cuts each issue to its best words before it shuffles them.
+    """
+    comments = (t.sf_case_cc_details.where(is_escalated("actions_taken_v2"))
+                .select("issue_v2", map_value("extra_data", COMMENT_KEY).alias("comment"))
+                .where(F.col("issue_v2").isNotNull() & F.col("comment").isNotNull()))
+    per_issue = comments.groupBy(F.col("issue_v2").alias("__issue")).agg(F.count(F.lit(1)).alias("n"))
+    everything = comments.agg(F.count(F.lit(1)).alias("all")).scalar()
+    words = (comments.select("issue_v2", F.explode(comment_words("comment")).alias("word"))
+             .groupBy("issue_v2", "word").agg(F.count(F.lit(1)).alias("comments"))
+             .withColumn("everywhere", F.sum("comments").over(Window.partitionBy("word")))
+             .join(per_issue, F.col("issue_v2") == F.col("__issue")).withColumn("everything", everything))
+    wide = {c: F.col(c).cast("decimal(19,0)") for c in ("comments", "everything", "everywhere", "n")}
+    lift = (F.col("comments") / F.col("n")) / (F.col("everywhere") / F.col("everything"))
+    scored = words.where(wide["comments"] * wide["everything"] > wide["everywhere"] * wide["n"]).select(
+        "issue_v2", "word", "comments", F.round(F.col("comments") * F.log(lift), 9).alias("score"))
+    return rank_within(scored, ["issue_v2"], [F.desc("score")], "rank").where(F.col("rank") <= k)
+
+
+ESCALATION_COMMENT_TERMS_SQL = """
+WITH c AS (
+  SELECT row_number() OVER () AS row, issue_v2, extra_data['Action_Comments__c'] AS comment FROM sf_case_cc_details
+  WHERE actions_taken_v2 ILIKE '%Escalate To%' AND issue_v2 IS NOT NULL AND extra_data['Action_Comments__c'] IS NOT NULL),
+w AS (SELECT DISTINCT row, issue_v2, lower(unnest(regexp_extract_all(comment, '[\\p{L}\\p{M}\\p{N}]+'))) AS word FROM c),
+p AS (SELECT issue_v2, word, count(*) AS comments FROM w GROUP BY 1, 2),
+s AS (
+  SELECT p.issue_v2, word, comments, sum(comments) OVER (PARTITION BY word) AS everywhere, n, (SELECT count(*) FROM c) AS everything
+  FROM p JOIN (SELECT issue_v2, count(*) AS n FROM c GROUP BY 1) i ON i.issue_v2 = p.issue_v2),
+r AS (
+  SELECT issue_v2, word, comments,
+         round(comments * ln((comments::DOUBLE / n) / (everywhere::DOUBLE / everything)), 9) AS score
+  FROM s WHERE comments * everything > everywhere * n)
+SELECT issue_v2, word, comments, score, CAST(rank() OVER (PARTITION BY issue_v2 ORDER BY score DESC) AS INTEGER) AS rank
+FROM r QUALIFY rank() OVER (PARTITION BY issue_v2 ORDER BY score DESC) <= 20
+"""
+
+
 def escalation_rate(t: SupportTables, as_of: date, days: int = 5) -> DataFrame:
     """One value: escalated details over all details of the closed local window."""
     d = _recent_details(t, as_of, days)

@@ -24,7 +24,7 @@ LAZY_REPORTS = [
     "repeat_callback_mobiles", "reference_integrity_report", "disposition_link_dedup",
     "approx_daily_distinct_conversations", "approx_distinct_phones_daily", "weekly_handle_time_by_vehicle",
     "callback_retry_gap", "ticket_reopen_rate", "agent_handle_time", "ivr_flow_by_city", "callback_dial_sla",
-    "agent_first_contact_resolution",
+    "agent_first_contact_resolution", "escalation_comment_terms",
 ]
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",

@@ -14,6 +14,7 @@ CASES = [
     (jobs.tickets_by_region, tickets.TICKETS_BY_REGION_SQL),
     (jobs.escalation_share, tickets.ESCALATION_SHARE_SQL),
     (jobs.escalation_percentages, tickets.ESCALATION_PERCENTAGES_SQL),
+    (jobs.escalation_comment_terms, tickets.ESCALATION_COMMENT_TERMS_SQL),
     (jobs.escalation_rate, tickets.ESCALATION_RATE_SQL),
     (jobs.ticket_resolution_flags, tickets.TICKET_RESOLUTION_FLAGS_SQL),
     (jobs.ticket_resolution_sla, tickets.TICKET_RESOLUTION_SLA_SQL),
