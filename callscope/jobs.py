@@ -468,6 +468,11 @@ def escalation_classifier(spark: SparkSession, path: str) -> DataFrame:
     return models.escalation_classifier(_tables(spark, path))
 
 
+def untagged_ticket_issues(spark: SparkSession, path: str) -> DataFrame:
+    """A likely issue for every ticket detail that has none; measured quality goes to a new table."""
+    return models.untagged_ticket_issues(_tables(spark, path), fresh_scratch_path(spark, "issue-quality"))
+
+
 def call_volume_forecast(spark: SparkSession, path: str) -> DataFrame:
     """Two-week forecast of daily conversations per city."""
     return models.call_volume_forecast(_tables(spark, path))

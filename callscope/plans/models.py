@@ -1,4 +1,4 @@
-"""Predictive jobs on Spark MLlib: ticket escalation, call volume, call-back connects.
+"""Predictive jobs on Spark MLlib: ticket issues and escalation, call volume, call-back connects.
 
 Every model trains and scores on Spark: features are built with MLlib
 transformers (hashing for free text, so no vocabulary is collected), and
@@ -9,8 +9,8 @@ on a time split: train on the earlier part of the history, score the later part.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from callscope.functions.text import map_value, split_tokens
 from callscope.functions.timeframes import local_date
 from callscope.operators.rules import is_escalated
 from callscope.plans.outbound import outbound_attempt_facts
-from callscope.plans.tickets import COMMENT_KEY
+from callscope.plans.tickets import COMMENT_KEY, comment_words
 from callscope.session import fresh_scratch_path, materialize
 from callscope.sources.tables import SupportTables
 
@@ -43,6 +43,78 @@ def _time_split(df: DataFrame, ts: str, holdout_days: int) -> tuple[DataFrame, D
     return df.where(F.col(ts) < boundary), df.where(F.col(ts) >= boundary)
 
 
+# Issues of untagged ticket details --------------------------------------------------------
+HELD_OUT = 10  # one tagged detail in so many measures quality instead of being learnt from
+
+
+def issue_learning_rows(t: SupportTables) -> DataFrame:
+    """Per ticket detail: its distinct issues, what is known about it as words, and whether
+    it is held out."""
+    d = t.sf_case_cc_details
+    known = [F.when(F.col(c).isNotNull(), F.concat(F.lit(f"{c}="), F.lower(F.trim(c))))
+             for c in ("order_stage_v2", "raised_by", "geo_region_name", "actions_taken_v2")]
+    comment = F.coalesce(comment_words(map_value("extra_data", COMMENT_KEY)), F.array().cast("array<string>"))
+    issues = F.array_distinct(F.filter(F.transform(F.split("issue_v2", ";"), lambda i: F.regexp_replace(i, r"^\s+|\s+$", "")), lambda i: i != ""))
+    return d.select("id", F.coalesce(issues, F.array().cast("array<string>")).alias("issues"),
+                    F.concat(F.array_compact(F.array(*known)), comment).alias("words"),
+                    (F.pmod(F.xxhash64("id"), F.lit(HELD_OUT)) == 0).alias("held_out"))
+
+
+def _name_issues(rows: DataFrame, train: DataFrame, features: int) -> DataFrame:
+    """``rows`` with the likeliest issue (``named``) and the model's probability of it.
+
+    A detail with several issues is an example of each.  The model keeps one number per
+    issue and hashed word, whatever the number of details.
+    """
+    labels = StringIndexer(inputCol="issue", outputCol="label", stringOrderType="frequencyDesc")
+    model = Pipeline(stages=[HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True), labels,
+                             NaiveBayes()]).fit(train.select("words", F.explode("issues").alias("issue")))
+    hashing, indexed, bayes = model.stages
+    scored = bayes.transform(hashing.transform(rows))
+    return (IndexToString(inputCol="prediction", outputCol="named", labels=indexed.labels).transform(scored)
+            .withColumn("likely", F.array_max(vector_to_array("probability"))).drop("features", "rawPrediction", "probability", "prediction"))
+
+
+def untagged_ticket_issues(t: SupportTables, quality: str, features: int = 1 << 13) -> DataFrame:
+    """A likely issue for every ticket detail saved without one, and the chance that it applies.
+
+    Learns from tagged details how often each issue comes with the words of a comment and
+    with a stage, action, raiser and region.  The chance is the share of held-out details
+    named with about the same certainty whose own issues include the named one.  Where the
+    model isn't clearly better on these than naming the commonest issue every time, that
+    issue is named instead.  Writes the shares of both to the path ``quality``.  Without
+    tagged details issue and confidence are NULL.
+    """
+    rows = issue_learning_rows(t)
+    tagged = rows.where(F.size("issues") > 0)
+    counts = tagged.select(F.explode("issues").alias("issue")).groupBy("issue").agg(F.count(F.lit(1)).alias("n"))
+    top, all_tagged = counts.orderBy(F.desc("n"), "issue").first(), tagged.count()
+    untagged = rows.where(F.size("issues") == 0)
+    common, share = (top.issue, top.n / all_tagged) if top else (None, None)
+    named = untagged.select(F.col("id").alias("detail_id"), F.lit(common).cast("string").alias("issue"),
+                            F.lit(share).cast("double").alias("confidence"))
+
+    train, level = tagged.where(~F.col("held_out")), F.floor(F.col("likely") * 10)
+    results = []
+    if not train.isEmpty():
+        scored = _name_issues(rows, train, features)
+        right, usual = F.array_contains("issues", F.col("named")).cast("int"), F.array_contains("issues", F.lit(common)).cast("int")
+        results = (scored.where(F.col("held_out") & (F.size("issues") > 0)).groupBy(level.alias("level")).agg(
+            F.count(F.lit(1)).alias("n"), F.sum(right).alias("right"), F.sum(usual).alias("usual"),
+            F.sum(F.abs(right - usual)).alias("differ")).collect())  # at most 11 rows
+    n, right, usual, differ = (sum(r[c] for r in results) for c in ("n", "right", "usual", "differ"))
+    better = right - usual > 2 * differ**0.5
+    measured = [(n, right / n if n else None, usual / n if n else None, better)]
+    materialize(t.spark.createDataFrame(measured, "held_out long, model_accuracy double, commonest_accuracy double, model_used boolean"), quality)
+    if not better:
+        return named
+    chance = F.lit(right / n)
+    for r in results:  # a level with few details leans on the overall share
+        chance = F.when(level == r.level, F.lit((r.right + 5 * right / n) / (r.n + 5))).otherwise(chance)
+    return scored.where(F.size("issues") == 0).select(F.col("id").alias("detail_id"), F.col("named").alias("issue"), chance.alias("confidence"))
+
+
+# Ticket escalation ------------------------------------------------------------------------
 ESCALATION_CATEGORIES = ["order_stage_v2", "raised_by", "geo_region_name"]
 
 
