@@ -277,7 +277,8 @@ def _facts_sql(start: str, as_of: str) -> str:
 OUTBOUND_ATTEMPT_FACTS_SQL = _facts_sql("2024-03-01", "2024-03-25")
 
 
-def _keyed(facts: DataFrame, *extra: str) -> DataFrame:
+def keyed(facts: DataFrame, *extra: str) -> DataFrame:
+    """Facts with a value in every column that segments the funnel."""
     cond = None
     for k in (*FUNNEL_KEYS, *extra):
         c = F.col(k).isNotNull()
@@ -302,7 +303,7 @@ def funnel_from_facts(facts: DataFrame) -> DataFrame:
         "attempted": dialled & (F.col("attempted") == 1),
         "connected": dialled & (F.col("attempted") == 1) & (F.col("system_disposition") == "CONNECTED"),
     }
-    per_request = _keyed(facts).groupBy(*keys, "id", "mobile").agg(
+    per_request = keyed(facts).groupBy(*keys, "id", "mobile").agg(
         *[F.max(F.when(c, 1).otherwise(0)).alias(f"s_{s}") for s, c in stages.items()])
     per_mobile = per_request.groupBy(*keys, "mobile").agg(
         F.count(F.lit(1)).alias("n_total"), *[F.sum(f"s_{s}").alias(f"n_{s}") for s in stages])
@@ -365,7 +366,7 @@ def turnaround_from_facts(facts: DataFrame) -> DataFrame:
     for o, cond in outcome.items():
         for n, ordinal in enumerate(_ORDINALS, start=1):
             aggs.append(F.min(F.when((rank == n) & cond, tat)).alias(f"{ordinal}_{o}_tat"))
-    grouped = _keyed(facts.where(F.col("flag") == 1), "id", "hour").groupBy(*keys).agg(*aggs)
+    grouped = keyed(facts.where(F.col("flag") == 1), "id", "hour").groupBy(*keys).agg(*aggs)
     grouped = grouped.where(F.col("__has_first") == 1)
     out = [F.col(k) for k in keys]
     for o in _OUTCOMES:
@@ -408,7 +409,7 @@ def connect_percentiles_from_facts(facts: DataFrame) -> DataFrame:
     interpolated value is rounded to 9 places and then truncated to an integer.
     """
     keys = [*FUNNEL_KEYS, "hour"]
-    connected = _keyed(facts.where((F.col("system_disposition") == "CONNECTED")
+    connected = keyed(facts.where((F.col("system_disposition") == "CONNECTED")
                                    & F.col("connected_attempts").isNotNull()), "hour")
     q = grouped_percentiles(connected, keys, "connected_attempts", PERCENTILE_LABELS, out="__q")
     return q.select(*keys, "percentile", F.round(F.col("__q"), 9).cast("long").alias("connected_attempts"))
@@ -438,7 +439,7 @@ OUTBOUND_CONNECT_PERCENTILES_SQL = _percentiles_sql(OUTBOUND_ATTEMPT_FACTS_SQL)
 def first_dial_values(t: SupportTables, start: date | None, as_of: date | None) -> DataFrame:
     """Seconds to the first dial per eligible request, local date and city.  The first
     dial is the earliest, so no dial is ranked."""
-    facts = _keyed(outbound_attempt_facts(t, start, as_of, ranked=False).where(F.col("flag") == 1), "id", "hour")
+    facts = keyed(outbound_attempt_facts(t, start, as_of, ranked=False).where(F.col("flag") == 1), "id", "hour")
     return (facts.groupBy("id", "date", "city").agg(F.min(F.col("dialed_epoch_ts") - F.col("epoch_requested_time")).alias("tat"))
             .where(F.col("tat").isNotNull()))
 

@@ -50,6 +50,10 @@ class SupportTables:
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> "SupportTables":
         return cls(spark, None, frames=frames)
 
+    def replaced(self, **frames: DataFrame) -> "SupportTables":
+        """The same tables with other rows for some of them."""
+        return SupportTables(self.spark, self.path, self.fmt, {**self._frames, **frames})
+
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
             if self.path is None:
