@@ -20,13 +20,24 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return judge_texts(docs).where("kept").select("row.*")
 
 
+def _rows(docs: DataFrame) -> DataFrame:
+    """Each document as one column ``row``, so that no name of its columns can clash."""
+    return docs.select(F.struct("*").alias("row"))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the one with the smallest doc_id, of each group of near copies.
 
-    Rows with the same doc_id stay or go together.
+    Of rows that repeat both doc_id and text, as when a document was loaded twice, one
+    stays.  Only these rows are shuffled with their texts.
     """
     kept = link_similar_sets(docs).where("component_id <=> doc_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    rows = _rows(docs).join(kept, F.col("row.doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    digest = F.xxhash64("row.doc_id", "row.text")
+    repeated = rows.groupBy(digest.alias("digest")).count().where("count > 1")
+    once = rows.join(repeated, digest == F.col("digest"), "left_anti")
+    copies = rows.join(repeated, digest == F.col("digest"), "left_semi").withColumns({"doc_id": F.col("row.doc_id"), "text": F.col("row.text")})
+    return once.unionByName(copies.dropDuplicates(["doc_id", "text"]).select("row")).select("row.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +50,7 @@ def take_source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Documents as often as the source mix takes them; rows with the same doc_id equally often."""
     copies = (mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
               .select(F.col("doc_id").alias("taken_id"), F.expr("explode(sequence(1, copies))").alias("copy")))
-    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("taken_id"))).select(docs.columns)
+    return _rows(docs).join(copies, F.col("row.doc_id").eqNullSafe(F.col("taken_id"))).select("row.*")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
