@@ -32,3 +32,15 @@ def test_run_over_odd_rows_and_no_rows(spark, tmp_path):
         spark.createDataFrame(own, COLUMNS).write.parquet(f"{tmp_path}/{name}/documents.parquet")
         result = corpus_pipeline.run(spark, f"{tmp_path}/{name}")
         assert result.columns == ["doc_id", "ids"] and (result.count() > 0) == bool(own)
+
+
+def test_a_document_loaded_twice_stays_once_and_column_names_do_not_clash(spark, sf_dir):
+    text = " ".join(f"word{i}" for i in range(50))
+    rows = [(1, text), (1, text), (1, text), (1, text + " more"), (2, text), (None, "null id"), (None, "null id"), (4, "alone"), (5, None), (5, None)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, kept_id int, taken_id int, copy int, row int, digest int"
+    docs = spark.createDataFrame([(*r, "en", "a", len(r[1] or ""), 1, 2, 3, 4, 5) for r in rows], schema)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, sf_dir)
+    assert kept.columns == docs.columns
+    assert sorted(map(repr, (tuple(r)[:2] for r in kept.collect()))) == sorted(map(repr, [(1, text), (1, text + " more"), (None, "null id"), (4, "alone"), (5, None)]))
+    mixed = corpus_pipeline.take_source_mix(spark, kept, sf_dir)
+    assert mixed.columns == docs.columns and {tuple(r)[5:] for r in mixed.collect()} == {(1, 2, 3, 4, 5)}
