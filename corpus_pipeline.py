@@ -32,9 +32,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     stays.  Only these rows are shuffled with their texts.
     """
     kept = link_similar_sets(docs).where("component_id <=> doc_id").select(F.col("doc_id").alias("kept_id")).distinct()
+    kept = materialize(kept, fresh_scratch_path(spark, "kept-documents"))
     rows = _rows(docs).join(kept, F.col("row.doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
     digest = F.xxhash64("row.doc_id", "row.text")
-    repeated = rows.groupBy(digest.alias("digest")).count().where("count > 1")
+    # Stored, so that Spark knows how few they are and sends them to the texts.
+    repeated = materialize(rows.groupBy(digest.alias("digest")).count().where("count > 1"), fresh_scratch_path(spark, "repeated-rows"))
     once = rows.join(repeated, digest == F.col("digest"), "left_anti")
     copies = rows.join(repeated, digest == F.col("digest"), "left_semi").withColumns({"doc_id": F.col("row.doc_id"), "text": F.col("row.text")})
     return once.unionByName(copies.dropDuplicates(["doc_id", "text"]).select("row")).select("row.*")
