@@ -1,5 +1,6 @@
 import hashlib
 import re
+import time
 
 import numpy as np
 import pytest
@@ -63,3 +64,35 @@ def test_leading_zeros_of_an_address_do_not_count():
     from callscope.llm.personal_data import CHECKS
     assert CHECKS["ip"]("000000001.2.3.4") and CHECKS["ip"]("0000000000.0.0.255")
     assert not CHECKS["ip"]("000000256.2.3.4") and not CHECKS["ip"]("1.2.3." + "9" * 10_000)
+
+
+def test_names_and_places_are_masked(spark, sf_dir):
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    texts = {"Yesterday Anna Schmidt called about the parcel.": "Yesterday <name> called about the parcel.",
+             "Dear Priya Sharma, thank you": "Dear <name>, thank you",
+             "She lives in New York with a cat": "She lives in <place> with a cat",
+             "Paris is a city": "Paris is a city", "under the Apache License": "under the Apache License",
+             "the David Award of Berlin": "the David Award of Berlin", "Dear Zorb Quux": "Dear Zorb Quux"}
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    mask = lambda model: [r[0] for r in rows.orderBy("i").select(p.mask_spans(F.col("text"), model)).collect()]
+    for corpus in (docs, docs.limit(0)):
+        assert mask(p.train_classifier(corpus)) == list(texts.values())
+    own = p.Gazetteer(frozenset({"Zorb"}), frozenset())
+    assert mask(p.train_classifier(docs, own))[1:] == [*list(texts)[1:-1], "Dear <name>"]
+
+
+def test_added_spans_overlap_nothing():
+    text = " ".join([*filter(None, ODD[:15]), "Dear Anna +1 (269) 555-3296 4524132264652876 Maria jo@mail.example"])
+    spans = sorted((start, end) for _, start, end, strict in p.candidates(text) if not strict)
+    assert spans and all(end <= start for (_, end), (start, _) in zip(spans, spans[1:]))
+    firm = [(start, end) for _, start, end, strict in p.candidates(text) if strict]
+    assert not any(a < end and start < b for a, b in spans for start, end in firm)
+
+
+@pytest.mark.parametrize("text", ["a" * 400_000 + "@ b@" + "c" * 400_000, "4524-1326-4652-2870\n" * 80_000, "9" * 400_000,
+                                  "a" * 400_000 + " (at) x", "Anna " * 80_000])
+def test_long_texts_take_time_in_proportion(text):
+    model = p.SpanClassifier(np.zeros(65), np.zeros(49))
+    started = time.process_time()
+    model.find(text)
+    assert time.process_time() - started < 2
