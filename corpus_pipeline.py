@@ -12,6 +12,7 @@ from callscope.llm.personal_data import mask_spans, train_classifier
 from callscope.llm.pieces import encode_texts, model_bytes
 from callscope.llm.quality_rules import judge_texts
 from callscope.llm.set_join import link_similar_sets
+from callscope.operators.joins import with_possible_membership
 from callscope.session import fresh_scratch_path, materialize
 
 
@@ -29,17 +30,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """One document, the one with the smallest doc_id, of each group of near copies.
 
     Of rows that repeat both doc_id and text, as when a document was loaded twice, one
-    stays.  Only these rows are shuffled with their texts.
+    stays.  Texts are shuffled only for a doc_id that repeats or goes, and for the few
+    others that its hash could stand for.
     """
-    kept = link_similar_sets(docs).where("component_id <=> doc_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    kept = materialize(kept, fresh_scratch_path(spark, "kept-documents"))
-    rows = _rows(docs).join(kept, F.col("row.doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    digest = F.xxhash64("row.doc_id", "row.text")
-    # Stored, so that Spark knows how few they are and sends them to the texts.
-    repeated = materialize(rows.groupBy(digest.alias("digest")).count().where("count > 1"), fresh_scratch_path(spark, "repeated-rows"))
-    once = rows.join(repeated, digest == F.col("digest"), "left_anti")
-    copies = rows.join(repeated, digest == F.col("digest"), "left_semi").withColumns({"doc_id": F.col("row.doc_id"), "text": F.col("row.text")})
-    return once.unionByName(copies.dropDuplicates(["doc_id", "text"]).select("row")).select("row.*")
+    open_ids = (link_similar_sets(docs).groupBy(F.col("doc_id").alias("open_id"))
+                .agg(F.max(F.expr("component_id <=> doc_id")).alias("stays"), F.count("*").alias("rows"))
+                .where("not stays or rows > 1").select("open_id", "stays"))
+    open_ids = materialize(open_ids, fresh_scratch_path(spark, "open-documents"))
+    rows = with_possible_membership(_rows(docs), open_ids, F.col("row.doc_id").cast("long"), "open", "open_id")
+    checked = (rows.where("open").join(open_ids, F.col("row.doc_id").eqNullSafe(F.col("open_id")), "left")
+               .where(F.coalesce("stays", F.lit(True))).select("row", "row.doc_id", "row.text"))
+    return rows.where("not open").select("row").unionByName(checked.dropDuplicates(["doc_id", "text"]).select("row")).select("row.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 import re
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from callscope.llm.pieces import PieceModel, model_bytes
 
@@ -44,3 +46,16 @@ def test_a_document_loaded_twice_stays_once_and_column_names_do_not_clash(spark,
     assert sorted(map(repr, (tuple(r)[:2] for r in kept.collect()))) == sorted(map(repr, [(1, text), (1, text + " more"), (None, "null id"), (4, "alone"), (5, None)]))
     mixed = corpus_pipeline.take_source_mix(spark, kept, sf_dir)
     assert mixed.columns == docs.columns and {tuple(r)[5:] for r in mixed.collect()} == {(1, 2, 3, 4, 5)}
+
+
+def test_documents_without_copies_stay_where_they_are(spark, sf_dir):
+    words = "concat_ws(' ', transform(sequence(1, 30), x -> concat('w', 100 * (id div 20 * 20 + greatest(id % 20, 1)) + x)))"
+    docs = spark.range(0, 4000, 1, 8).select(F.col("id").alias("doc_id"), F.expr(words).alias("text"), F.spark_partition_id().alias("part"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more ids than Spark broadcasts
+    try:
+        kept = corpus_pipeline.drop_near_copies(spark, docs, sf_dir).withColumn("now", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(r.doc_id for r in kept) == [i for i in range(4000) if i % 20 != 1]
+    assert sum(r.part == r.now for r in kept) > 0.8 * len(kept)
