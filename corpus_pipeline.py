@@ -2,6 +2,7 @@
 
 ``STAGES`` lists (name, function); a function takes (spark, docs, sf_dir) and returns the
 documents that it keeps, with their columns.  The last one returns piece ids instead.
+Every stage limits how much text the session sends to Python workers at a time.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,12 @@ from callscope.llm.pieces import encode_texts, model_bytes
 from callscope.llm.quality_rules import judge_texts
 from callscope.llm.set_join import link_similar_sets
 from callscope.operators.joins import with_possible_membership
-from callscope.session import fresh_scratch_path, materialize
+from callscope.session import fresh_scratch_path, limit_batches, materialize
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the count rules and look like their language."""
+    limit_batches(spark)
     return judge_texts(docs).where("kept").select("row.*")
 
 
@@ -33,6 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     stays.  Texts are shuffled only for a doc_id that repeats or goes, and for the few
     others that its hash could stand for.
     """
+    limit_batches(spark)
     open_ids = (link_similar_sets(docs).groupBy(F.col("doc_id").alias("open_id"))
                 .agg(F.max(F.expr("component_id <=> doc_id")).alias("stays"), F.count("*").alias("rows"))
                 .where("not stays or rows > 1").select("open_id", "stays"))
@@ -45,12 +48,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with every piece of personal data replaced by its kind."""
+    limit_batches(spark)
     masked = mask_spans(F.col("text"), train_classifier(docs))
     return docs.withColumn("text", masked).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def take_source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the source mix takes them; rows with the same doc_id equally often."""
+    limit_batches(spark)
     copies = (mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
               .select(F.col("doc_id").alias("taken_id"), F.expr("explode(sequence(1, copies))").alias("copy")))
     return _rows(docs).join(copies, F.col("row.doc_id").eqNullSafe(F.col("taken_id"))).select("row.*")
@@ -58,6 +63,7 @@ def take_source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Piece ids of every document."""
+    limit_batches(spark)
     return encode_texts(docs, model_bytes()).select("doc_id", "ids")
 
 

@@ -1,5 +1,7 @@
 import re
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -59,3 +61,25 @@ def test_documents_without_copies_stay_where_they_are(spark, sf_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert sorted(r.doc_id for r in kept) == [i for i in range(4000) if i % 20 != 1]
     assert sum(r.part == r.now for r in kept) > 0.8 * len(kept)
+
+
+LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_workers_get_a_few_megabytes_of_text_at_a_time(spark, sf_dir, name, stage):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    docs = spark.range(0, 2000, 1, 1).selectExpr("id as doc_id", "repeat(concat('word', id, ' '), 1500) as text", "'en' as lang", "'a' as source", "0L as n_chars")
+    spark.conf.unset(LIMIT)
+    try:
+        stage(spark, docs.limit(5), sf_dir)
+        found = [r.size for r in docs.select("text").mapInArrow(sizes, "size long").collect()]
+        assert sum(found) > 15e6 and max(found) < 5e6
+        spark.conf.set(LIMIT, "1m")
+        stage(spark, docs.limit(0), sf_dir)
+        assert spark.conf.get(LIMIT) == "1m"
+    finally:
+        spark.conf.unset(LIMIT)
